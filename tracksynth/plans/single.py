@@ -188,7 +188,7 @@ def noise_combined_single_plan(spark: SparkSession, base_dir: str, run_date: str
     return pack.one_per_od(pack.serialize(noise.remove_stations(packed, p)))
 
 
-def _written(name: str, plan):
+def written(name: str, plan):
     def job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
         return sinks.write_table(plan(spark, base_dir), session.output_path(spark, name, output_dir))
 
@@ -197,7 +197,7 @@ def _written(name: str, plan):
     return job
 
 
-noise_temporal_single = _written("noise_temporal_single", noise_temporal_single_plan)
-noise_removal_single = _written("noise_removal_single", noise_removal_single_plan)
-noise_insert_single = _written("noise_insert_single", noise_insert_single_plan)
-noise_combined_single = _written("noise_combined_single", noise_combined_single_plan)
+noise_temporal_single = written("noise_temporal_single", noise_temporal_single_plan)
+noise_removal_single = written("noise_removal_single", noise_removal_single_plan)
+noise_insert_single = written("noise_insert_single", noise_insert_single_plan)
+noise_combined_single = written("noise_combined_single", noise_combined_single_plan)
