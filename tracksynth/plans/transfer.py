@@ -8,6 +8,7 @@ written tables go.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracksynth import session, sinks
 from tracksynth.operators import journeys, matching, noise, pack, transfers
@@ -271,3 +272,17 @@ NOISE_INSERT_TRANSFER_SHIFTED_SQL = "WITH" + _JOURNEYS_SHIFTED + pack.serialized
 NOISE_COMBINED_TRANSFER_SQL = (
     "WITH" + _JOURNEYS_SHIFTED + pack.one_per_od_sql(pack.serialized_sql(noise.inserted_sql(noise.drawn_sql("packed"))))
 )
+
+
+def match_trajectories_to_trains(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Match the noisy trajectories of both ground truths (single-train:
+    delay shift plus station removal; two-train: per-train shift plus fake
+    stations) to the cleaned timetable runs they most likely rode."""
+    cleaned = single.cleaned_timetable(spark, base_dir)
+    single_rides = noise.remove_stations(
+        pack.endpoints_consistent(pack.pack_single(single._trip_stops(spark, base_dir), run_date, shift_times=True)), 0.5
+    )
+    journeys_rides = noise.insert_noise(pack.pack_journeys(_journey_stops(spark, base_dir), run_date, shift_times=True))
+    rides = single_rides.withColumn("kind", F.lit("single")).unionByName(journeys_rides.withColumn("kind", F.lit("transfer")))
+    matched = matching.match_trajectories(rides, cleaned)
+    return matched
