@@ -7,10 +7,14 @@ signature group.
 
 Scale notes. Signatures are computed with partial aggregates
 (``min``/``max`` of a struct that encodes the stop order) instead of
-windows over the train code, so a hot train code is pre-aggregated on the
-map side rather than sorted inside one task. The second row of a run needs
-the first row's key, so the rows meet their per-train aggregate once more
-in a join on the train code (AQE splits a skewed side of that join).
+windows over the train code, so a train code is pre-aggregated on the map
+side rather than sorted inside one task. The second row of a run needs the
+first row's key, so the rows meet their per-train aggregate once more in a
+join on the train code. The per-train tables grow with the timetable (one
+row per run), so those joins are sort-merge joins on the train code rather
+than broadcasts; their output stays partitioned by train, which the
+following aggregate and the final de-duplication reuse without another
+shuffle.
 """
 
 from __future__ import annotations
@@ -59,16 +63,18 @@ def train_signature(repaired: DataFrame) -> DataFrame:
     """Run signature per train code that has a stop_order 1 row; the
     destination is the station of the run's last row."""
     keyed = _keyed(repaired)
-    ext = _run_extremes(keyed).filter(F.col("has_first") == 1)
-    second = (
-        keyed.join(ext.select("codice_treno", "k1"), "codice_treno")
+    ext = _run_extremes(keyed).filter(F.col("has_first") == 1).drop("has_first")
+    sig = (
+        keyed.join(ext.hint("shuffle_merge"), "codice_treno")
         .groupBy("codice_treno")
         .agg(
+            F.max("k1").alias("k1"),
+            F.max("kn").alias("kn"),
             F.sum(F.col("k").eqNullSafe(F.col("k1")).cast("int")).alias("n1"),
             F.min(F.when(F.col("k") > F.col("k1"), F.col("k"))).alias("k2"),
         )
     )
-    return ext.join(second, "codice_treno").select(
+    return sig.select(
         "codice_treno",
         F.col("k1.d").alias("od_date_time_start"),
         F.when(F.col("n1") >= 2, F.col("k1.d")).otherwise(F.col("k2.d")).alias("second_value"),
@@ -83,36 +89,33 @@ def train_signature_reference(repaired: DataFrame) -> DataFrame:
     the destination read from the last row sharing its arrival (the default
     window frame ends at the current row's peers)."""
     keyed = _keyed(repaired)
-    ext = _run_extremes(keyed).filter(F.col("has_first") == 1).select("codice_treno", "k1")
     firsts = keyed.filter(F.col("stop_order") == 1).groupBy("codice_treno", F.col("k").alias("f")).agg(F.count(F.lit(1)).alias("nf"))
     around = (
-        firsts.join(keyed, "codice_treno")
+        firsts.hint("shuffle_merge").join(keyed, "codice_treno")
         .groupBy("codice_treno", "f", "nf")
         .agg(
+            F.min("k").alias("k1"),
             F.min(F.when(F.col("k") > F.col("f"), F.col("k"))).alias("nxt"),
             F.max(F.when(F.col("k.a").eqNullSafe(F.col("f.a")), F.col("k"))).alias("peer"),
         )
     )
     seconds = F.when(F.col("nf") >= 2, F.array(F.col("f.d"), F.col("nxt.d"))).otherwise(F.array(F.col("nxt.d")))
-    return (
-        around.join(ext, "codice_treno")
-        .select(
-            "codice_treno",
-            F.col("k1.d").alias("od_date_time_start"),
-            F.explode(seconds).alias("second_value"),
-            F.col("k1.s").alias("origin"),
-            F.col("peer.s").alias("destination"),
-        )
-        .distinct()
-    )
+    return around.select(
+        "codice_treno",
+        F.col("k1.d").alias("od_date_time_start"),
+        F.explode(seconds).alias("second_value"),
+        F.col("k1.s").alias("origin"),
+        F.col("peer.s").alias("destination"),
+    ).distinct()
 
 
 def complete_signatures(signatures: DataFrame) -> DataFrame:
-    """Signatures with no null field and a published first departure."""
+    """Signatures with no null field and a published first departure.
+    Both signature builders already return distinct rows."""
     cond = F.lit(True)
     for c in SIGNATURE_COLUMNS:
         cond = cond & F.col(c).isNotNull()
-    return signatures.filter(cond & (F.col("od_date_time_start") != 0)).distinct()
+    return signatures.filter(cond & (F.col("od_date_time_start") != 0))
 
 
 def duplicate_train_groups(complete: DataFrame) -> DataFrame:
@@ -123,9 +126,15 @@ def duplicate_train_groups(complete: DataFrame) -> DataFrame:
     )
 
 
+def smallest_codes(complete: DataFrame) -> DataFrame:
+    """Smallest code (byte order) of each signature group; a code may repeat
+    when it is the smallest of several groups."""
+    return complete.groupBy(*SIGNATURE_COLUMNS).agg(F.min("codice_treno").alias("codice_treno")).select("codice_treno")
+
+
 def representative_trains(complete: DataFrame) -> DataFrame:
-    """Smallest code (byte order) of each signature group."""
-    return complete.groupBy(*SIGNATURE_COLUMNS).agg(F.min("codice_treno").alias("codice_treno")).select("codice_treno").distinct()
+    """Distinct smallest codes of the signature groups."""
+    return smallest_codes(complete).distinct()
 
 
 def clean_timetable(stops: DataFrame, signature: str = "route_end") -> DataFrame:
@@ -142,8 +151,9 @@ def clean_timetable(stops: DataFrame, signature: str = "route_end") -> DataFrame
         sig = train_signature_reference(repaired)
     else:
         raise ValueError(f"unknown signature {signature!r}")
-    reps = representative_trains(complete_signatures(sig))
-    return repaired.join(reps, "codice_treno", "left_semi").select(*TIMETABLE_COLUMNS).distinct()
+    # A semi-join ignores repeated keys, so the codes need no distinct.
+    reps = smallest_codes(complete_signatures(sig))
+    return repaired.join(reps.hint("shuffle_merge"), "codice_treno", "left_semi").select(*TIMETABLE_COLUMNS).distinct()
 
 
 CLEAN_SORT = ["codice_treno", "arrivo_teorico", "stop_order", "station_id", "partenza_teorica", "categoria", "stazione"]

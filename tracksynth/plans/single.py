@@ -118,15 +118,18 @@ def valid_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return trips.valid_trips(_trip_stops(spark, base_dir))
 
 
-def ground_truth_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trips.ground_truth(cleaned_timetable(spark, base_dir))
+def ground_truth_plan(spark: SparkSession, base_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
+    return trips.ground_truth(cleaned if cleaned is not None else cleaned_timetable(spark, base_dir))
 
 
-def ground_truth(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def ground_truth(
+    spark: SparkSession, base_dir: str, output_dir: str | None = None, cleaned: DataFrame | None = None
+) -> DataFrame:
     """Whole single-train job; writes ``ground_truth``. Draws are keyed
-    hashes, so a rerun after a stop writes the same rows."""
+    hashes, so a rerun after a stop writes the same rows. ``cleaned`` may
+    pass an already written cleaned timetable."""
     path = session.output_path(spark, "ground_truth", output_dir)
-    return sinks.write_table(ground_truth_plan(spark, base_dir), path)
+    return sinks.write_table(ground_truth_plan(spark, base_dir, cleaned), path)
 
 
 # --- trajectories ---------------------------------------------------------------

@@ -110,20 +110,25 @@ def transfer_ground_truth_plan(
 
 
 def _transfer_ground_truth_job(name: str, truncate_first_leg: bool):
-    def job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-        cleaned = single.cleaned_timetable(spark, base_dir)
-        # The connections feed two joins; writing them once cuts the lineage
-        # and keeps the pair join from running twice.
-        pairs_path = f"{session.work_root(spark, output_dir)}/{name}_pairs"
-        pairs = sinks.write_table(transfers.with_journey_id(_pairs(spark, base_dir, cleaned)), pairs_path)
-        plan = transfer_ground_truth_plan(spark, base_dir, truncate_first_leg, pairs=pairs)
-        return sinks.write_table(plan, session.output_path(spark, name, output_dir))
+    def job(
+        spark: SparkSession, base_dir: str, output_dir: str | None = None, cleaned: DataFrame | None = None
+    ) -> DataFrame:
+        work = session.work_root(spark, output_dir)
+        # The cleaned timetable feeds four joins and the connections two:
+        # both are written once, which also cuts the lineage of the long
+        # journey chain that follows.
+        if cleaned is None:
+            cleaned = sinks.write_table(single.cleaned_timetable(spark, base_dir), f"{work}/{name}_cleaned")
+        pairs = sinks.write_table(transfers.with_journey_id(_pairs(spark, base_dir, cleaned)), f"{work}/{name}_pairs")
+        legs = journeys.journey_legs(pairs, cleaned, truncate_first_leg)
+        thinned = journeys.thin_context(journeys.change_context(journeys.stitch(legs)))
+        return sinks.write_table(journeys.journey_ground_truth(thinned), session.output_path(spark, name, output_dir))
 
     job.__name__ = name
     job.__doc__ = (
         "Transfer ground truth job (first leg "
         + ("cut at the interchange" if truncate_first_leg else "uncut, as the original program")
-        + f"); writes ``{name}``."
+        + f"); writes ``{name}``. ``cleaned`` may pass an already written cleaned timetable."
     )
     return job
 
