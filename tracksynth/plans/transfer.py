@@ -207,6 +207,28 @@ noise_combined_transfer = single.written("noise_combined_transfer", noise_combin
 
 
 
+def match_trajectories_to_trains(
+    spark: SparkSession, base_dir: str, run_date: str = RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Match the noisy trajectories of both ground truths (single-train:
+    delay shift plus station removal; two-train: per-train shift plus fake
+    stations) to the cleaned timetable runs they most likely rode.
+
+    The per-(trajectory, run) scores and the trajectory labels are written
+    once to the work folder, since picking both legs reads them several
+    times."""
+    work = session.work_root(spark, output_dir)
+    cleaned = single.cleaned_timetable(spark, base_dir)
+    single_rides = noise.remove_stations(
+        pack.endpoints_consistent(pack.pack_single(single._trip_stops(spark, base_dir), run_date, shift_times=True)), 0.5
+    )
+    journey_rides = noise.insert_noise(pack.pack_journeys(_journey_stops(spark, base_dir), run_date, shift_times=True))
+    rides = single_rides.unionByName(journey_rides)
+    rides = sinks.write_table(rides, f"{work}/match_rides")
+    scored = sinks.write_table(matching.score_runs(rides, cleaned), f"{work}/match_scores")
+    return matching.pick_trains(scored, matching.trajectory_info(rides))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of the jobs above.
 
@@ -277,17 +299,3 @@ NOISE_INSERT_TRANSFER_SHIFTED_SQL = "WITH" + _JOURNEYS_SHIFTED + pack.serialized
 NOISE_COMBINED_TRANSFER_SQL = (
     "WITH" + _JOURNEYS_SHIFTED + pack.one_per_od_sql(pack.serialized_sql(noise.inserted_sql(noise.drawn_sql("packed"))))
 )
-
-
-def match_trajectories_to_trains(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Match the noisy trajectories of both ground truths (single-train:
-    delay shift plus station removal; two-train: per-train shift plus fake
-    stations) to the cleaned timetable runs they most likely rode."""
-    cleaned = single.cleaned_timetable(spark, base_dir)
-    single_rides = noise.remove_stations(
-        pack.endpoints_consistent(pack.pack_single(single._trip_stops(spark, base_dir), run_date, shift_times=True)), 0.5
-    )
-    journeys_rides = noise.insert_noise(pack.pack_journeys(_journey_stops(spark, base_dir), run_date, shift_times=True))
-    rides = single_rides.withColumn("kind", F.lit("single")).unionByName(journeys_rides.withColumn("kind", F.lit("transfer")))
-    matched = matching.match_trajectories(rides, cleaned)
-    return matched
