@@ -232,3 +232,29 @@ def test_draw_matches_known_md5_prefix(spark):
 
 def test_schema_of_trip_rows():
     assert isinstance(schemas.TRIP_STOPS["imsi"].dataType, T.LongType)
+
+
+def test_matcher_finds_the_ridden_runs(spark):
+    from tracksynth.operators import matching
+
+    # Two runs call at stations 1, 2, 3 an hour apart; run C continues from 3 to 4, 5.
+    cleaned = timetable(
+        spark,
+        [
+            ("A", 1, 1000, 1000, 1), ("A", 2, 2000, 2000, 2), ("A", 3, 3000, 3000, 3),
+            ("B", 1, 4600, 4600, 1), ("B", 2, 5600, 5600, 2), ("B", 3, 6600, 6600, 3),
+            ("C", 3, 3900, 3900, 1), ("C", 4, 4900, 4900, 2), ("C", 5, 5900, 5900, 3),
+        ],
+    )
+    # One ride on A observed 5 minutes late, one journey A then C observed 2 minutes late.
+    rides = packed(
+        spark,
+        [
+            ("ride", [1, 2, 3], [1300, 2300, 3300], [1300, 2300, 3300]),
+            ("journey", [1, 2, 3, 4, 5], [1120, 2120, 3120, 5020, 6020], [1120, 2120, 4020, 5020, 6020]),
+        ],
+    )
+    got = {(r.leg, r.matched_train, r.matched_stops) for r in matching.match_trajectories(rides, cleaned).filter("IMSI = 1").collect()}
+    by_key = matching.pick_trains(matching.score_runs(rides, cleaned), matching.trajectory_info(rides).filter("traj_key = 'ride'"))
+    assert {(r.leg, r.matched_train) for r in by_key.collect()} == {(1, "A")}
+    assert (1, "A", 3) in got and (2, "C", 2) in got

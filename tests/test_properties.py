@@ -163,3 +163,14 @@ def test_known_stations_skip_nulls(spark):
 
 def test_sampling_module_constants():
     assert (sampling.DELAY_MEAN, sampling.DELAY_SD, sampling.DELAY_MIN, sampling.DELAY_MAX) == (10.0, 10.0, 0.0, 60.0)
+
+
+def test_matcher_recall_per_kind(spark, sf001):
+    rows = {r.kind: r for r in single.matcher_recall(spark, sf001).collect()}
+    assert set(rows) == {"perfect", "temporal", "removal", "insertion", "combined"}
+    for r in rows.values():
+        assert r.trajectories > 0
+        assert 0.0 <= r.recall <= r.matched_share <= 1.0
+    # Without noise almost every ride matches its own run (codes dropped as
+    # duplicate publications of another run account for the rest).
+    assert rows["perfect"].recall >= 0.9

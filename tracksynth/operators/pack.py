@@ -37,6 +37,7 @@ def pack(
     user_col: str,
     run_date: str = DEFAULT_RUN_DATE,
     shift_times: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Pack the distinct rows of each trip into a ``stops`` array.
 
@@ -44,7 +45,8 @@ def pack(
     first). With ``shift_times`` each row's times move by its own delay
     before packing; the OD times stay scheduled. The result carries the
     trajectory columns, a ``traj_key`` text that identifies the trip (it
-    keys the noise draws) and the ``stops`` array.
+    keys the noise draws) and the ``stops`` array, plus the trip-key
+    columns named in ``carry``.
     """
     t_start = shifted("arrivo_teorico") if shift_times else F.col("arrivo_teorico")
     t_end = shifted("partenza_teorica") if shift_times else F.col("partenza_teorica")
@@ -66,12 +68,15 @@ def pack(
         F.col("od_date_time_end").alias("OD_DATE_TIME_END"),
         F.concat_ws("|", *[F.col(c).cast("string") for c in trip_key]).alias("traj_key"),
         F.transform("_sorted", lambda x: stop_struct(x["s"], x["ts"], x["te"])).alias(STOPS),
+        *carry,
     )
 
 
-def pack_single(trip_stops: DataFrame, run_date: str = DEFAULT_RUN_DATE, shift_times: bool = False) -> DataFrame:
+def pack_single(
+    trip_stops: DataFrame, run_date: str = DEFAULT_RUN_DATE, shift_times: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Single-train trips: one trajectory per passenger, train, OD and OD times."""
-    return pack(trip_stops, SINGLE_TRIP_KEY, "imsi", run_date, shift_times)
+    return pack(trip_stops, SINGLE_TRIP_KEY, "imsi", run_date, shift_times, carry)
 
 
 def pack_journeys(journey_stops: DataFrame, run_date: str = DEFAULT_RUN_DATE, shift_times: bool = False) -> DataFrame:

@@ -10,8 +10,10 @@ read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from tracksynth import session, sinks
-from tracksynth.operators import clean, noise, pack, sampling, trips
+from tracksynth.operators import clean, matching, noise, pack, sampling, trips
 from tracksynth.sources import read_timetable, read_trip_stops, table_path
 
 RUN_DATE = pack.DEFAULT_RUN_DATE
@@ -204,3 +206,39 @@ noise_temporal_single = written("noise_temporal_single", noise_temporal_single_p
 noise_removal_single = written("noise_removal_single", noise_removal_single_plan)
 noise_insert_single = written("noise_insert_single", noise_insert_single_plan)
 noise_combined_single = written("noise_combined_single", noise_combined_single_plan)
+
+
+def noisy_rides(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The single-train trajectories in every noise kind, packed, with the
+    ride's own train (``ride_train``) and the kind in ``kind``; the noise
+    draws are the same as in the noise jobs."""
+    ts = _trip_stops(spark, base_dir)
+    plain = pack.pack_single(ts, run_date, carry=["codice_treno"])
+    shifted = pack.pack_single(ts, run_date, shift_times=True, carry=["codice_treno"])
+    variants = {
+        "perfect": pack.endpoints_consistent(plain),
+        "temporal": pack.endpoints_consistent(shifted),
+        "removal": noise.remove_stations(pack.endpoints_consistent(plain), 0.5),
+        "insertion": noise.insert_noise(shifted),
+        "combined": noise.remove_stations(pack.endpoints_consistent(shifted), 0.5),
+    }
+    out = None
+    for kind, df in variants.items():
+        tagged = df.select(
+            *[c for c in df.columns if c not in ("traj_key", "codice_treno")],
+            F.concat_ws("|", F.lit(kind), F.col("traj_key")).alias("traj_key"),
+            F.col("codice_treno").alias("ride_train"),
+            F.lit(kind).alias("kind"),
+        )
+        out = tagged if out is None else out.unionByName(tagged)
+    return out
+
+
+def matcher_recall(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How often matching a noisy single-train trajectory back to the cleaned
+    timetable recovers the ride's own train, per noise kind. The rides and
+    their run scores are written once to the work folder."""
+    work = session.work_root(spark, output_dir)
+    rides = sinks.write_table(noisy_rides(spark, base_dir), f"{work}/recall_rides")
+    scored = sinks.write_table(matching.score_runs(rides, cleaned_timetable(spark, base_dir)), f"{work}/recall_scores")
+    return matching.matcher_recall(scored, rides)
