@@ -174,3 +174,9 @@ def test_matcher_recall_per_kind(spark, sf001):
     # Without noise almost every ride matches its own run (codes dropped as
     # duplicate publications of another run account for the rest).
     assert rows["perfect"].recall >= 0.9
+
+
+def test_journey_chain_shuffles_once_by_id(spark, sf001):
+    plan = _plan(transfer.thin_context(spark, sf001))
+    chain = plan.split("Exchange hashpartitioning(id")
+    assert len(chain) == 2, "stitching, context and thinning should share one exchange on the journey id"

@@ -134,6 +134,13 @@ def ground_truth(
     return sinks.write_table(ground_truth_plan(spark, base_dir, cleaned), path)
 
 
+def ground_truth_csv(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The ground truth delivered as CSV with a header, read back typed, as
+    stages exchange it in text form."""
+    path = session.output_path(spark, "ground_truth_csv", output_dir)
+    return sinks.write_csv(ground_truth_plan(spark, base_dir), path)
+
+
 # --- trajectories ---------------------------------------------------------------
 
 

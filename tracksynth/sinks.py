@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 
 from tracksynth.schemas import TRAJECTORY
 
+# Text must survive exactly: station names may carry padding spaces.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_table(
     df: DataFrame,
@@ -32,16 +35,25 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Comma-separated files with one header line, columns in order, no
+    index column; the folder is replaced. Returns the rows read back with
+    ``df``'s schema, so types survive the text round trip."""
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
+
+
 def write_trajectory_csv(trajectories: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Comma-separated files with one header line, the nine trajectory
     columns in order, no index column; the folder is replaced."""
     out = trajectories.select(*TRAJECTORY.fieldNames())
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return read_trajectory_csv(trajectories.sparkSession, path)
 
 
 def read_trajectory_csv(spark, path: str) -> DataFrame:
     """Read trajectory CSV files with the declared layout (DATE_ID stays text)."""
-    return spark.read.schema(TRAJECTORY).option("header", True).csv(path)
+    return spark.read.schema(TRAJECTORY).options(**CSV_OPTIONS).csv(path)
