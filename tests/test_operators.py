@@ -258,3 +258,28 @@ def test_matcher_finds_the_ridden_runs(spark):
     by_key = matching.pick_trains(matching.score_runs(rides, cleaned), matching.trajectory_info(rides).filter("traj_key = 'ride'"))
     assert {(r.leg, r.matched_train) for r in by_key.collect()} == {(1, "A")}
     assert (1, "A", 3) in got and (2, "C", 2) in got
+
+
+def test_merged_run_states_equal_the_state_of_all_rows(spark):
+    # Each train's rows are split over two parts in a different way.
+    a = [
+        ("A", 1, 100, 110, 1), ("A", 3, 300, 310, 3),              # first and last here, second in b
+        ("B", 1, 100, 110, 1),                                       # first row repeated across parts
+        ("C", 2, 200, 210, 2), ("C", 3, 300, 310, 3),              # stop_order 1 arrives later
+        ("D", 1, None, 50, 1), ("D", 2, 200, 210, 2),              # null arrival sorts first
+        ("E", 1, 100, 110, 1), ("E", 2, 200, 210, 2),              # only in a
+    ]
+    b = [
+        ("A", 2, 200, 210, 2),
+        ("B", 1, 100, 110, 1), ("B", 2, 200, 210, 2),
+        ("C", 1, 100, 110, 1),
+        ("D", 3, 0, 310, 3),
+        ("F", 1, 100, 110, 1), ("F", 2, 200, 210, 2),              # only in b
+    ]
+    da, db = clean.repair_times(timetable(spark, a)), clean.repair_times(timetable(spark, b))
+    merged = clean.merge_run_states(clean.run_state(da), clean.run_state(db))
+    got = sorted(clean.state_signature(merged).collect())
+    want = sorted(clean.train_signature(da.unionByName(db)).collect())
+    assert got == want
+    assert {r.codice_treno: r.second_value for r in got}["B"] == 110
+    assert {r.codice_treno for r in got} == {"A", "B", "C", "D", "E", "F"}

@@ -83,6 +83,66 @@ def train_signature(repaired: DataFrame) -> DataFrame:
     )
 
 
+RUN_STATE_COLUMNS = ["k1", "n1", "k2", "kn", "has_first"]
+
+
+def run_state(repaired: DataFrame) -> DataFrame:
+    """Per train code everything the signature needs, in a form that merges:
+    first row key ``k1``, how many rows share it ``n1``, smallest key above it
+    ``k2``, last row key ``kn`` and whether a stop_order 1 row was seen.
+    Two states of the same code combine with :func:`merge_run_states`, so a
+    stream can fold in new rows without revisiting the old ones."""
+    keyed = _keyed(repaired)
+    ext = _run_extremes(keyed)
+    return (
+        keyed.join(ext.hint("shuffle_merge"), "codice_treno")
+        .groupBy("codice_treno")
+        .agg(
+            F.max("k1").alias("k1"),
+            F.sum(F.col("k").eqNullSafe(F.col("k1")).cast("int")).alias("n1"),
+            F.min(F.when(F.col("k") > F.col("k1"), F.col("k"))).alias("k2"),
+            F.max("kn").alias("kn"),
+            F.max("has_first").alias("has_first"),
+        )
+    )
+
+
+def merge_run_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Full outer merge of two run states by train code (either side may lack
+    a code). The merged state equals :func:`run_state` over both row sets.
+    Other columns of ``old`` are carried along (null for new codes)."""
+    extra = [c for c in old.columns if c not in RUN_STATE_COLUMNS and c != "codice_treno"]
+    o = old.select("codice_treno", *[F.col(c).alias(f"o_{c}") for c in RUN_STATE_COLUMNS], *extra)
+    n = new.select("codice_treno", *[F.col(c).alias(f"n_{c}") for c in RUN_STATE_COLUMNS])
+    j = o.join(n, "codice_treno", "full_outer")
+    k1 = F.least("o_k1", "n_k1")
+    above = [F.when(F.col(c) > k1, F.col(c)) for c in ("o_k1", "o_k2", "n_k1", "n_k2")]
+    n1 = F.coalesce(F.when(F.col("o_k1").eqNullSafe(k1), F.col("o_n1")), F.lit(0)) + F.coalesce(
+        F.when(F.col("n_k1").eqNullSafe(k1), F.col("n_n1")), F.lit(0)
+    )
+    return j.select(
+        "codice_treno",
+        *extra,
+        k1.alias("k1"),
+        n1.cast("long").alias("n1"),
+        F.least(*above).alias("k2"),
+        F.greatest("o_kn", "n_kn").alias("kn"),
+        F.greatest("o_has_first", "n_has_first").alias("has_first"),
+    )
+
+
+def state_signature(state: DataFrame) -> DataFrame:
+    """Run signature from a run state; equals :func:`train_signature` over
+    the rows the state was built from."""
+    return state.filter(F.col("has_first") == 1).select(
+        "codice_treno",
+        F.col("k1.d").alias("od_date_time_start"),
+        F.when(F.col("n1") >= 2, F.col("k1.d")).otherwise(F.col("k2.d")).alias("second_value"),
+        F.col("k1.s").alias("origin"),
+        F.col("kn.s").alias("destination"),
+    )
+
+
 def train_signature_reference(repaired: DataFrame) -> DataFrame:
     """The signature as the original program computes it: taken at every
     stop_order 1 row, with the second departure read right after that row and
