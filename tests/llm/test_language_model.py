@@ -24,7 +24,7 @@ def floor_of_level(n):
 @pytest.mark.parametrize("frequent", [1 << 20, 40])
 def test_scores_follow_the_counts(spark, make_docs, monkeypatch, frequent):
     monkeypatch.setattr(lm, "FREQUENT_WORDS", frequent)
-    monkeypatch.setattr(lm, "SEGMENT_BYTES", 1 << 12)
+    monkeypatch.setattr(lm, "segments_for", lambda docs: 8)
     rng = random.Random(2)
     vocabulary = [word(rng) for _ in range(200)]
     texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 300), vocabulary) for _ in range(60))]

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksynth.llm import tables
+from tracksynth.llm.packed import pack, schema, segment_of, segments_for, unpack
 from tracksynth.llm.textblocks import LOWER, Spans, mix, text_blocks, words
 
 #: Stands after each text's last word, and before its first one as context.
@@ -31,8 +32,6 @@ RARE = np.uint64(0x13198A2E03707344)
 FREQUENT_WORDS = 1 << 20
 LARGEST_FILTER = 1 << 30
 BITS_PER_ENTRY = 20
-#: Bytes of text whose n-grams are counted together.
-SEGMENT_BYTES = 1 << 24
 #: The least count of each level.
 LEVELS = np.unique(np.ceil(1.5 ** np.arange(100))).astype(np.int64)
 #: How much of a word's probability comes from the word before it, where that is known.
@@ -60,19 +59,6 @@ def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return grams[at], np.add.reduceat(counts, at)
 
 
-def _segment(grams: np.ndarray, segments: int) -> np.ndarray:
-    """The range of digests, one of a power of two, in which each n-gram lies."""
-    return (grams >> np.uint64(65 - segments.bit_length())).astype(np.int64) if segments > 1 else np.zeros(len(grams), np.int64)
-
-
-def _packed(grams: np.ndarray, counts: np.ndarray, segments: int) -> pa.RecordBatch:
-    """A row for each segment of ascending n-grams."""
-    segment, at = np.unique(_segment(grams, segments), return_index=True)
-    cut = list(zip(at, np.append(at[1:], len(grams))))
-    packed = [[x[a:b].tobytes() for a, b in cut] for x in (grams, counts.astype("<i8"))]
-    return pa.RecordBatch.from_arrays([pa.array(segment), *(pa.array(x, pa.binary()) for x in packed)], ["segment", "grams", "counts"])
-
-
 def _counted(docs: DataFrame, segments: int, of_pairs: bool) -> DataFrame:
     """Words or pairs of each block of texts with their counts."""
 
@@ -81,13 +67,9 @@ def _counted(docs: DataFrame, segments: int, of_pairs: bool) -> DataFrame:
             for _, data, offsets in text_blocks(batch):
                 token, first = tokens(data, offsets)
                 grams, counts = np.unique(pairs(token, first)[1] if of_pairs else token, return_counts=True)
-                yield _packed(grams, counts, segments)
-
-    return docs.select("text").mapInArrow(count, "segment long, grams binary, counts binary")
-
+                yield pack(segment_of(grams, segments), grams=grams, counts=counts)
 
-def _merged(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return _add_up(*(np.frombuffer(b"".join(group.column(c).to_pylist()), t) for c, t in (("grams", np.uint64), ("counts", np.int64))))
+    return docs.select("text").mapInArrow(count, schema("grams", "counts"))
 
 
 @dataclass
@@ -130,7 +112,7 @@ class LevelFilter:
 
     def level(self, grams: np.ndarray) -> np.ndarray:
         """The level of each n-gram, 0 if it isn't held."""
-        segment = _segment(grams, len(self.offsets) - 1)
+        segment = segment_of(grams, len(self.offsets) - 1)
         start, size = self.offsets[segment], np.diff(self.offsets)[segment].astype(np.uint64)
         level, todo = np.zeros(len(grams), np.int64), np.flatnonzero(size)
         for k in range(1, len(LEVELS) + 1):
@@ -161,11 +143,10 @@ class Model:
 
 def learn(docs: DataFrame) -> Model:
     """Counts the words and word pairs of every ``text``. A null text counts as empty."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    segments = 1 << max(0, int(size // SEGMENT_BYTES)).bit_length()
+    segments = segments_for(docs)
 
     def sum_words(group: pa.Table) -> pa.Table:
-        grams, counts = _merged(group)
+        grams, counts = _add_up(*unpack(group, grams=np.uint64, counts=np.int64))
         return pa.table({"word": grams.view(np.int64), "n": counts})
 
     found = tables.stored(_counted(docs, segments, False).groupBy("segment").applyInArrow(sum_words, "word long, n long"), "word-counts")
@@ -183,16 +164,16 @@ def learn(docs: DataFrame) -> Model:
     frequent = frequent.iloc[order]
 
     def fill(group: pa.Table) -> pa.Table:
-        grams, counts = _merged(group)
+        grams, counts = _add_up(*unpack(group, grams=np.uint64, counts=np.int64))
         bits = LevelFilter.segment(grams, counts, LARGEST_FILTER // segments)
         return pa.table({"segment": group.column("segment")[:1], "bits": pa.array([bits.tobytes()], pa.binary())})
 
     def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gram = mix(batch.column("word").to_numpy().view(np.uint64) ^ RARE)
-            yield _packed(*_add_up(gram, batch.column("n").to_numpy()), segments)
+            yield pack(segment_of(gram, segments), grams=gram, counts=batch.column("n").to_numpy())
 
-    rare = found.where(F.col("n") < least).mapInArrow(pack_words, "segment long, grams binary, counts binary")
+    rare = found.where(F.col("n") < least).mapInArrow(pack_words, schema("grams", "counts"))
     parts = _counted(docs, segments, True).union(rare).groupBy("segment").applyInArrow(fill, "segment long, bits binary")
     bits = {r.segment: np.frombuffer(r.bits, np.uint64) for r in parts.toLocalIterator()}
     bits = [bits.get(k, np.zeros(0, np.uint64)) for k in range(segments)]
