@@ -214,6 +214,24 @@ def _fit_round(sample: DataFrame, model: PieceModel) -> PieceModel:
     return PieceModel(model.languages, model.keys, uses / uses.sum(0), model.seen)
 
 
+def _judged(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with the number of their language and its score; the number after the last language means none."""
+    known = WordLogs(model)
+    for batch in batches:
+        for rows, raw, offsets in text_blocks(batch):
+            data = LOWER[raw]
+            starts, ends, first = _short_words(data, offsets)
+            best, score = np.full(rows.num_rows, len(model.languages)), np.zeros(rows.num_rows)
+            lettered = _has_letter(data, offsets)
+            if len(starts) and model.languages:
+                logs = known.of(data, starts, ends)
+                total = np.stack([per_text(logs[:, k], first) for k in range(logs.shape[1])], 1)
+                share = np.exp(total - total.max(1, keepdims=True))
+                best = np.where(lettered, total.argmax(1), best)
+                score = np.where(lettered, share.max(1) / share.sum(1), score)
+            yield rows, best, score
+
+
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Returns the ``doc_id``, ``lang_pred`` and ``score`` of every row.
 
@@ -225,29 +243,27 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        known = WordLogs(model)
-        names = np.array([*model.languages, UNKNOWN], object)
-        for batch in batches:
-            for rows, raw, offsets in text_blocks(batch):
-                data = LOWER[raw]
-                starts, ends, first = _short_words(data, offsets)
-                best, score = np.full(rows.num_rows, len(names) - 1), np.zeros(rows.num_rows)
-                lettered = _has_letter(data, offsets)
-                if len(starts) and model.languages:
-                    logs = known.of(data, starts, ends)
-                    total = np.stack([per_text(logs[:, k], first) for k in range(logs.shape[1])], 1)
-                    share = np.exp(total - total.max(1, keepdims=True))
-                    best = np.where(lettered, total.argmax(1), best)
-                    score = np.where(lettered, share.max(1) / share.sum(1), score)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
-                )
+        names = np.array([*shared.value.languages, UNKNOWN], object)
+        for rows, best, score in _judged(batches, shared.value):
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
+            )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {kind}, lang_pred string, score double")
 
 
+def in_a_language(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """The rows, with all their columns, whose text is in one of the model's languages: not ``und``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, best, _ in _judged(batches, shared.value):
+            yield rows.filter(pa.array(best < len(shared.value.languages)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Whether each text has a letter; only texts without a-z are decoded."""
     seen = np.concatenate([[0], np.cumsum((data >= 97) & (data <= 122))])

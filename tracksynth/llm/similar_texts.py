@@ -228,6 +228,15 @@ def group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     )
 
 
+def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those whose group has a smaller ``doc_id``, with all their columns.
+
+    Rows without a ``doc_id`` can't be told apart and stay.
+    """
+    copies = group(docs, n, percent).where("doc_id != component_id").select("doc_id")
+    return docs.join(tables.stored(copies, "copies"), "doc_id", "left_anti")
+
+
 def alike_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups all documents that share nine tenths of their word triples."""
     return group(tables.read(spark, base_dir, "documents"), n=3, percent=90)
