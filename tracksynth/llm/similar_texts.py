@@ -27,7 +27,8 @@ from tracksynth.llm.textblocks import LOWER, Spans, mix, text_blocks, words
 #: N-grams are counted in this many cells; a shared cell only blurs the order.
 COUNT_CELLS = 1 << 20
 CHUNK = 1 << 14
-#: Parities of an n-gram set by cell; the texts differ in at least as many n-grams as cells.
+#: A sketch holds how many n-grams of a set fall into each cell, even or odd. Two sets
+#: differ in at least as many n-grams as their sketches in cells.
 SKETCH_LONGS = 8
 WANTED_BITS = 1 << 26
 
@@ -63,6 +64,11 @@ def _node(grams: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mix(grams + np.uint64(len(grams)))).view(np.int64))
 
 
+def _sketch(grams: np.ndarray, longs: int) -> np.ndarray:
+    odd = np.bincount((grams & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _frequencies(docs: DataFrame, n: int) -> np.ndarray:
     """How many texts have an n-gram of each cell, on a logarithmic scale."""
 
@@ -93,19 +99,23 @@ def _frequencies(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """For each row: node, set size, rare-first prefix of the set and parity sketch."""
+    """For each row: node, set size, rare-first prefix of the set, and sketches.
+
+    ``fine`` has a cell for each n-gram, or more, for sets that ``sketch`` is too small for.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, n))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
         for batch in batches:
             for rows, sets in ngram_sets(batch, n):
-                nodes, prefixes, sketches = [], [], []
+                nodes, prefixes, sketches, fine = [], [], [], []
                 for grams in sets:
                     if not len(grams):
                         nodes.append(None)
                         prefixes.append(None)
                         sketches.append(None)
+                        fine.append(None)
                         continue
                     size = len(grams) - -(-percent * len(grams) // 100) + 1
                     often = frequency[(grams & np.uint64(COUNT_CELLS - 1)).astype(np.int64)].astype(np.uint64)
@@ -113,8 +123,8 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     rare = np.argpartition(order, size - 1)[:size]
                     nodes.append(_node(grams))
                     prefixes.append(grams[rare[np.lexsort([grams[rare], order[rare]])]].view(np.int64))
-                    odd = np.bincount((grams >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
-                    sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    sketches.append(_sketch(grams, SKETCH_LONGS))
+                    fine.append(_sketch(grams, 1 << (len(grams) // 64).bit_length()) if len(grams) >= 64 * SKETCH_LONGS else sketches[-1])
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column("doc_id"),
@@ -122,12 +132,13 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                         pa.array(map(len, sets), pa.int64()),
                         pa.array(prefixes, pa.list_(pa.int64())),
                         pa.array(sketches, pa.list_(pa.int64())),
+                        pa.array(fine, pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "node", "n", "prefix", "sketch"],
+                    ["doc_id", "node", "n", "prefix", "sketch", "fine"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"doc_id {kind}, node long, n long, prefix array<long>, sketch array<long>")
+    return docs.mapInArrow(sign, f"doc_id {kind}, node long, n long, prefix array<long>, sketch array<long>, fine array<long>")
 
 
 def _can_be_alike(percent: int) -> Column:
@@ -138,6 +149,23 @@ def _can_be_alike(percent: int) -> Column:
     )
 
 
+def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sizes and fine sketches allow them to be alike."""
+    sides = [classes.select(F.col("node").alias(s), F.col("n").alias(f"{s}_n"), F.col("fine").alias(s + s)) for s in "ab"]
+
+    def halved(c: str, other: str) -> Column:
+        """A sketch with as many cells as the other one, of which it may have twice as many."""
+        half = F.size(other)
+        both = F.zip_with(F.slice(c, 1, half), F.slice(c, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(c) > half, both).otherwise(F.col(c))
+
+    differing = F.aggregate(
+        F.zip_with(halved("aa", "bb"), halved("bb", "aa"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y
+    )
+    near = pairs.join(sides[0], "a").join(sides[1], "b").where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+    return near.where((100 + percent) * differing <= (100 - percent) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+
+
 def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.select(*(F.col(c).alias(c if c == "gram" else f"{side}_{c}") for c in rows.columns))
 
@@ -150,9 +178,9 @@ def _links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame
     """
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     cells = nodes.selectExpr(f"node & {WANTED_BITS - 1} as bit").groupBy(F.expr("bit >> 6")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))"))
-    found = cells.toPandas().to_numpy(np.int64)
+    found = cells.toArrow()
     bitmap = np.zeros(WANTED_BITS // 64, np.int64)
-    bitmap[found[:, 0]] = found[:, 1]
+    bitmap[found.column(0).to_numpy()] = found.column(1).to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +225,7 @@ def group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     pivots = grams.groupBy("gram").agg(F.min("node").alias("pivot"), F.count("*").alias("holders")).where("holders > 1")
     shared = tables.stored(grams.join(pivots.drop("holders"), "gram"), "shared-ngrams")
     pairs = shared.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    sided = [_side(sizes, s).withColumnRenamed(f"{s}_node", s) for s in "ab"]
-    pairs = tables.stored(pairs.join(sided[0], "a").join(sided[1], "b").where(_can_be_alike(percent)).select("a", "b"), "pairs")
+    pairs = tables.stored(_promising(pairs, classes, percent), "pairs")
     near = tables.stored(_links(docs, pairs, n, percent), "near-links")
     joined = tables.stored(components(near), "components")
 
@@ -217,7 +244,7 @@ def group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     )
     rest = rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
     rest = rest.join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    links = near.union(_links(docs, tables.stored(rest, "pairs"), n, percent))
+    links = near.union(_links(docs, tables.stored(_promising(rest, classes, percent), "pairs"), n, percent))
     joined = tables.stored(components(links), "components")
 
     members = signed.select("doc_id", "node", "n").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
