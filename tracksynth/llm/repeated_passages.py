@@ -68,7 +68,8 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray
     last = np.flatnonzero(whole & np.append(turn | ~whole[1:], True))
     place = anchor[begin]
     shape = mix((place - begin << 32 | last - begin).astype(np.uint64))
-    return begin, last, place - begin, gram[place], mix(spans.digest(begin, last + length) + shape)
+    # An anchor's own digest is a small number; mixed, it is spread evenly over the segments.
+    return begin, last, place - begin, mix(gram[place]), mix(spans.digest(begin, last + length) + shape)
 
 
 def _heads(*keys: np.ndarray) -> np.ndarray:

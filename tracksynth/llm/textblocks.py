@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 # Space and the control characters tab to carriage return separate words.
 SEPARATOR = np.zeros(256, bool)
@@ -85,7 +85,7 @@ class Spans:
     """Digests of any spans of one block of bytes."""
 
     def __init__(self, data: np.ndarray, stream: int = 0):
-        size = 1 << max(16, int(len(data)).bit_length())
+        size = 1 << max(16, int(len(data) - 1).bit_length())
         powers, self.inverse = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(CODES[stream][data] * powers[: len(data)], out=self.sums[1:])
