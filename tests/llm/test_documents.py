@@ -116,11 +116,9 @@ def test_urls_against_all_rules(spark):
         assert (r.rule, r.verdict) == (max(fit)[1:] if fit else (None, "allow")), url
 
 
-def test_a_colliding_digest_is_not_a_hit(tmp_path, spark, monkeypatch):
+def test_a_colliding_digest_is_not_a_hit(spark, monkeypatch):
     monkeypatch.setattr(url_filter.xxhash, "xxh64_intdigest", lambda name: len(name))
-    from pyspark import SparkFiles
-
-    listed = url_filter.UrlList(SparkFiles.get(url_filter.publish(spark, [("aa.net", "/", "block"), ("bb.net", "/", "block")])))
+    listed = url_filter.UrlList(url_filter.publish(spark, [("aa.net", "/", "block"), ("bb.net", "/", "block")]))
     names = [b"bb.net/", b"cc.net/", b"aa.net/", b"other"]
     found = listed.find(names)
     assert [url_filter._name(listed, k) if k >= 0 else None for k in found] == ["bb.net/", None, "aa.net/", None]

@@ -37,6 +37,8 @@ def test_scores_follow_the_counts(spark, make_docs, monkeypatch, frequent):
     got = {r.doc_id: r for r in lm.score(make_docs(new), model).collect()}
     assert len(got) == len(new)
 
+    made_up = []
+
     def own(n):
         return (n + 0.5) / (total + 0.5 * (distinct + 1))
 
@@ -49,22 +51,25 @@ def test_scores_follow_the_counts(spark, make_docs, monkeypatch, frequent):
             for a, b in zip([None, *found], found):
                 w = lm.PAIR_WEIGHT if words[a] else 0
                 want += math.log10(w * floor_of_level(pairs[a, b]) / max(1, words[a]) + (1 - w) * own(words[b]))
-            assert got[i].score == pytest.approx(want, abs=0.02 * len(found))
+            # The filter never loses a count. It seldom makes one up.
+            assert got[i].score > want - 1e-6
+            made_up.append((got[i].score - want) / len(found))
         assert got[i].score < 0
+    assert sum(made_up) <= 0.02 * len(made_up)
 
 
 def test_levels_are_read_back():
     rng = np.random.default_rng(1)
     grams, counts = np.unique(rng.integers(0, 2**64, 50_000, np.uint64)), rng.geometric(0.2, 50_000)
     bits = lm.LevelFilter.segment(grams, counts[: len(grams)], 1 << 30)
-    held = lm.LevelFilter(bits, np.array([0, len(bits)]))
+    held = lm.LevelFilter(bits, np.array([0]), np.array([len(bits)]))
     level = np.searchsorted(lm.LEVELS, counts[: len(grams)], "right")
     found = held.level(grams)
     assert (found >= level).all() and (found > level).mean() < 0.002
     assert (held.level(rng.integers(0, 2**64, 50_000, np.uint64)) > 0).mean() < 0.002
     # Without room for all, the most frequent stay.
     small = lm.LevelFilter.segment(grams, counts[: len(grams)], 100_000)
-    found = lm.LevelFilter(small, np.array([0, len(small)])).level(grams)
+    found = lm.LevelFilter(small, np.array([0]), np.array([len(small)])).level(grams)
     assert small.nbytes <= 100_008 and (found[level == level.max()] == level.max()).all()
 
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksynth.llm import tables
+from tracksynth.llm import tables, worker_files
 from tracksynth.llm.packed import pack, schema, segment_of, segments_for, unpack
 from tracksynth.llm.textblocks import LOWER, Spans, mix, text_blocks, words
 
@@ -30,8 +30,11 @@ from tracksynth.llm.textblocks import LOWER, Spans, mix, text_blocks, words
 END = np.uint64(0x452821E638D01377)
 RARE = np.uint64(0x13198A2E03707344)
 FREQUENT_WORDS = 1 << 20
+FREQUENT = np.dtype([("word", "<u8"), ("n", "<i8")])
 LARGEST_FILTER = 1 << 30
-BITS_PER_ENTRY = 20
+BITS_PER_ENTRY = 16
+#: Words or pairs that are counted together before they are sent.
+TOKENS_AT_ONCE = 1 << 22
 #: The least count of each level.
 LEVELS = np.unique(np.ceil(1.5 ** np.arange(100))).astype(np.int64)
 #: How much of a word's probability comes from the word before it, where that is known.
@@ -62,22 +65,44 @@ def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _counted(docs: DataFrame, segments: int, of_pairs: bool) -> DataFrame:
     """Words or pairs of each block of texts with their counts."""
 
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        grams, counts = np.unique(np.concatenate(found), return_counts=True)
+        return pack(segment_of(grams, segments), grams=_short(grams) if of_pairs else grams, counts=counts)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
             for _, data, offsets in text_blocks(batch):
                 token, first = tokens(data, offsets)
-                grams, counts = np.unique(pairs(token, first)[1] if of_pairs else token, return_counts=True)
-                yield pack(segment_of(grams, segments), grams=grams, counts=counts)
+                found.append(pairs(token, first)[1] if of_pairs else token)
+                held += len(token)
+                if held >= TOKENS_AT_ONCE:
+                    yield counted(found)
+                    found, held = [], 0
+        if held:
+            yield counted(found)
 
     return docs.select("text").mapInArrow(count, schema("grams", "counts"))
 
 
+def _short(grams: np.ndarray) -> np.ndarray:
+    """The low six bytes of digests. Within a segment they tell n-grams apart well enough for a filter."""
+    return np.ascontiguousarray(grams, "<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _from_short(grams: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(grams) // 6, 8), np.uint8)
+    out[:, :6] = grams.reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 @dataclass
 class LevelFilter:
     """A Bloom filter in segments, each for one range of digests."""
 
     bits: np.ndarray
-    offsets: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
 
     @staticmethod
     def _cells(entry: np.ndarray, size: np.ndarray | np.uint64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,7 +116,7 @@ class LevelFilter:
 
     @staticmethod
     def _entry(grams: np.ndarray, level: int) -> np.ndarray:
-        return mix(grams + np.uint64(level << 8))
+        return mix((grams & np.uint64((1 << 48) - 1)) + np.uint64(level << 48))
 
     @classmethod
     def segment(cls, grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
@@ -112,8 +137,8 @@ class LevelFilter:
 
     def level(self, grams: np.ndarray) -> np.ndarray:
         """The level of each n-gram, 0 if it isn't held."""
-        segment = segment_of(grams, len(self.offsets) - 1)
-        start, size = self.offsets[segment], np.diff(self.offsets)[segment].astype(np.uint64)
+        segment = segment_of(grams, len(self.start))
+        start, size = self.start[segment], self.size[segment].astype(np.uint64)
         level, todo = np.zeros(len(grams), np.int64), np.flatnonzero(size)
         for k in range(1, len(LEVELS) + 1):
             held = np.ones(len(todo), bool)
@@ -128,17 +153,21 @@ class LevelFilter:
 
 @dataclass
 class Model:
+    """Counts of a corpus. Arrays are files on the workers, known by name."""
+
     words: DataFrame  # word, n: the exact count of every word
     total: int
     distinct: int
-    frequent: np.ndarray  # digests, ascending
-    counts: np.ndarray
-    filter: LevelFilter
+    frequent: str  # words and their counts, by ascending word
+    bits: str
+    start: np.ndarray
+    size: np.ndarray
 
-    def log_frequency(self, n: np.ndarray | Column) -> np.ndarray | Column:
-        """log10 of a word's own probability, from its count."""
-        log10 = F.log10 if isinstance(n, Column) else np.log10
-        return log10((n + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
+
+def log_frequency(n: np.ndarray | Column, total: int, distinct: int) -> np.ndarray | Column:
+    """log10 of a word's own probability, from its count."""
+    log10 = F.log10 if isinstance(n, Column) else np.log10
+    return log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
 
 
 def learn(docs: DataFrame) -> Model:
@@ -159,28 +188,35 @@ def learn(docs: DataFrame) -> Model:
         if held > FREQUENT_WORDS:
             break
         least = r.least
-    frequent = found.where(F.col("n") >= least).toPandas()
-    order = np.argsort(frequent["word"].to_numpy(np.int64).view(np.uint64))
-    frequent = frequent.iloc[order]
+    often = found.where(F.col("n") >= least).toArrow()
+    frequent = np.zeros(len(often), FREQUENT)
+    frequent["word"], frequent["n"] = often["word"].to_numpy().view(np.uint64), often["n"].to_numpy()
+    frequent.sort(order="word")
 
     def fill(group: pa.Table) -> pa.Table:
-        grams, counts = _add_up(*unpack(group, grams=np.uint64, counts=np.int64))
+        grams, counts = unpack(group, grams=np.uint8, counts=np.int64)
+        grams, counts = _add_up(_from_short(grams), counts)
         bits = LevelFilter.segment(grams, counts, LARGEST_FILTER // segments)
         return pa.table({"segment": group.column("segment")[:1], "bits": pa.array([bits.tobytes()], pa.binary())})
 
     def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gram = mix(batch.column("word").to_numpy().view(np.uint64) ^ RARE)
-            yield pack(segment_of(gram, segments), grams=gram, counts=batch.column("n").to_numpy())
+            yield pack(segment_of(gram, segments), grams=_short(gram), counts=batch.column("n").to_numpy())
 
     rare = found.where(F.col("n") < least).mapInArrow(pack_words, schema("grams", "counts"))
     parts = _counted(docs, segments, True).union(rare).groupBy("segment").applyInArrow(fill, "segment long, bits binary")
-    bits = {r.segment: np.frombuffer(r.bits, np.uint64) for r in parts.toLocalIterator()}
-    bits = [bits.get(k, np.zeros(0, np.uint64)) for k in range(segments)]
-    return Model(
-        found, total, distinct, frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64),
-        LevelFilter(np.concatenate(bits), np.concatenate([[0], np.cumsum([len(b) for b in bits])])),
-    )
+    start, size = np.zeros(segments, np.int64), np.zeros(segments, np.int64)
+
+    def filled() -> Iterator[bytes]:
+        end = 0
+        for r in parts.toLocalIterator():
+            start[r.segment], size[r.segment] = end, len(r.bits) // 8
+            end += size[r.segment]
+            yield r.bits
+
+    bits = worker_files.publish(docs.sparkSession, filled())
+    return Model(found, total, distinct, worker_files.publish(docs.sparkSession, [frequent.tobytes()]), bits, start, size)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -192,11 +228,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     in the texts that the model has learned from. Repeated rows are scored one by
     one. Only ``doc_id`` and ``text`` are read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.counts, model.filter, model.total, model.distinct))
+    names, start, size, total, distinct = (model.frequent, model.bits), model.start, model.size, model.total, model.distinct
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts, levels, total, distinct = shared.value
-        known = Model(None, total, distinct, frequent, counts, levels)
+        known = worker_files.mapped(names[0], FREQUENT)
+        frequent, counts = known["word"].copy(), known["n"].copy()
+        levels = LevelFilter(worker_files.mapped(names[1], np.uint64), start, size)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
@@ -208,7 +245,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 count[often] = counts[at[often]]
                 level = levels.level(mix(word[~often] ^ RARE))
                 count[~often] = np.append(0, LEVELS)[level]
-                own = known.log_frequency(count)
+                own = log_frequency(count, total, distinct)
                 # As a context, a rare word may have been seen as often as its level allows.
                 seen = count.copy()
                 seen[~often] = np.where(level > 0, LEVELS[np.minimum(level, len(LEVELS) - 1)] - 1, 0)
@@ -245,7 +282,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         scored.select("row", F.explode("rare").alias("word"))
         .join(model.words, "word", "left")
         .groupBy("row")
-        .agg(F.count("n").alias("more_known"), F.sum(model.log_frequency(F.coalesce("n", F.lit(0)))).alias("more_score"))
+        .agg(F.count("n").alias("more_known"), F.sum(log_frequency(F.coalesce("n", F.lit(0)), total, distinct)).alias("more_score"))
     )
     none = F.lit(0)
     return scored.join(rare, "row", "left").select(

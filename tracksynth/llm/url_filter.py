@@ -9,21 +9,17 @@ confirmed by the stored string.
 
 from __future__ import annotations
 
-import os
 import string
-import tempfile
-import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksynth.llm import tables
+from tracksynth.llm import tables, worker_files
 
 LARGEST_LIST = 1 << 31
 ENTRY = np.dtype([("key", "<u8"), ("start", "<i8"), ("size", "<i4"), ("labels", "<i4"), ("path", "<i4"), ("allow", "<i4")])
@@ -60,19 +56,14 @@ def publish(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> str:
     entries.sort(order=["key", "start"])
     if entries.nbytes + sum(map(len, names)) > LARGEST_LIST:
         raise ValueError("a URL list may take 2 GB at most; split it and combine the verdicts")
-    path = os.path.join(tempfile.mkdtemp(prefix="url-list-"), f"urls-{uuid.uuid4().hex}.bin")
-    with open(path, "wb") as out:
-        out.write(np.int64(len(entries)).tobytes() + entries.tobytes() + b"".join(names))
-    spark.sparkContext.addFile(path)
-    return os.path.basename(path)
+    return worker_files.publish(spark, [np.int64(len(entries)).tobytes(), entries.tobytes(), *names])
 
 
 class UrlList:
-    def __init__(self, path: str):
-        count = int(np.fromfile(path, np.int64, 1)[0])
-        self.entries = np.memmap(path, ENTRY, "r", 8, count) if count else np.zeros(0, ENTRY)
-        at = 8 + count * ENTRY.itemsize
-        self.names = np.memmap(path, np.uint8, "r", at) if os.path.getsize(path) > at else np.zeros(0, np.uint8)
+    def __init__(self, name: str):
+        data = worker_files.mapped(name, np.uint8)
+        end = 8 + int(data[:8].view(np.int64)[0]) * ENTRY.itemsize
+        self.entries, self.names = data[8:end].view(ENTRY), data[end:]
         self.keys = self.entries["key"]
         shapes = np.unique(self.entries[["labels", "path"]])
         self.shapes = sorted(((int(x["labels"]), int(x["path"])) for x in shapes), reverse=True)
@@ -94,7 +85,7 @@ class UrlList:
 
 @lru_cache(maxsize=4)
 def _opened(name: str) -> UrlList:
-    return UrlList(SparkFiles.get(name))
+    return UrlList(name)
 
 
 def judge(pages: DataFrame, url_list: str, otherwise: str = "allow") -> DataFrame:
