@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksynth.llm import tables
+from tracksynth.llm.textblocks import frees_memory
 
 #: So many hundredths of an item's characters may differ.
 PERCENT = 8
@@ -130,6 +131,7 @@ def find(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> DataFrame
 def _finder(docs: DataFrame, block: Items):
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
+    @frees_memory
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = shared.value
         for batch in batches:
@@ -145,17 +147,22 @@ def _finder(docs: DataFrame, block: Items):
     return look
 
 
+def _without(docs: DataFrame, block: Items) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+
+    @frees_memory
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [next(shared.value.find(plain(t.as_py())), None) is None for t in batch.column("text")]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def without_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` whose text has no test item in it, with all their columns."""
     for block in _blocks(items, percent):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                clean = [next(shared.value.find(plain(t.as_py())), None) is None for t in batch.column("text")]
-                yield batch.filter(pa.array(clean, pa.bool_()))
-
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = _without(docs, block)
     return docs
 
 

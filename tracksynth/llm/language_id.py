@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksynth.llm import tables
-from tracksynth.llm.textblocks import LOWER, Spans, digest_of, gather, per_text, text_blocks, words
+from tracksynth.llm.textblocks import LOWER, Spans, digest_of, frees_memory, gather, per_text, text_blocks, words
 
 UNKNOWN = "und"
 #: Longer words are cut, so that one pass stays short; pieces don't span a cut.
@@ -190,6 +190,7 @@ def learn(
 def _fit_round(sample: DataFrame, model: PieceModel) -> PieceModel:
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
+    @frees_memory
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         column = {name: i for i, name in enumerate(model.languages)}
@@ -242,6 +243,7 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @frees_memory
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], object)
         for rows, best, score in _judged(batches, shared.value):
@@ -257,6 +259,7 @@ def in_a_language(docs: DataFrame, model: PieceModel) -> DataFrame:
     """The rows, with all their columns, whose text is in one of the model's languages: not ``und``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @frees_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, best, _ in _judged(batches, shared.value):
             yield rows.filter(pa.array(best < len(shared.value.languages)))

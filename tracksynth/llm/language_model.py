@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tracksynth.llm import tables, worker_files
 from tracksynth.llm.packed import pack, schema, segment_of, segments_for, unpack
-from tracksynth.llm.textblocks import LOWER, Spans, mix, text_blocks, words
+from tracksynth.llm.textblocks import LOWER, Spans, frees_memory, mix, text_blocks, words
 
 #: Stands after each text's last word, and before its first one as context.
 END = np.uint64(0x452821E638D01377)
@@ -69,6 +69,7 @@ def _counted(docs: DataFrame, segments: int, of_pairs: bool) -> DataFrame:
         grams, counts = np.unique(np.concatenate(found), return_counts=True)
         return pack(segment_of(grams, segments), grams=_short(grams) if of_pairs else grams, counts=counts)
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in batches:
@@ -199,6 +200,7 @@ def learn(docs: DataFrame) -> Model:
         bits = LevelFilter.segment(grams, counts, LARGEST_FILTER // segments)
         return pa.table({"segment": group.column("segment")[:1], "bits": pa.array([bits.tobytes()], pa.binary())})
 
+    @frees_memory
     def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gram = mix(batch.column("word").to_numpy().view(np.uint64) ^ RARE)
@@ -230,6 +232,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """
     names, start, size, total, distinct = (model.frequent, model.bits), model.start, model.size, model.total, model.distinct
 
+    @frees_memory
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = worker_files.mapped(names[0], FREQUENT)
         frequent, counts = known["word"].copy(), known["n"].copy()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksynth.llm import tables
-from tracksynth.llm.textblocks import LOWER, Spans, text_blocks, words
+from tracksynth.llm.textblocks import LOWER, Spans, frees_memory, text_blocks, words
 
 END_OF_DOCUMENT = 1
 TOKENS_AT_ONCE = 1 << 21
@@ -147,6 +147,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     file that all workers can read. Only ``doc_id`` and ``text`` are read.
     """
 
+    @frees_memory
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer)
         sequence = TaskContext.get().partitionId() << 33

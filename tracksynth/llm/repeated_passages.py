@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tracksynth.llm import tables
 from tracksynth.llm.packed import pack, schema, segment_of, segments_for, unpack
-from tracksynth.llm.textblocks import Spans, mix, text_blocks
+from tracksynth.llm.textblocks import Spans, frees_memory, mix, text_blocks
 
 ANCHOR = 32
 #: Strings in a short run. Seven bytes before and after the shared ones fit into a number each.
@@ -116,6 +116,7 @@ def _told(places: dict[str, np.ndarray]) -> pa.Table:
 def _repeated_runs(texts: DataFrame, segments: int, length: int) -> DataFrame:
     """Runs that come earlier as a whole, and (``open``) those that may do so in part."""
 
+    @frees_memory
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
@@ -148,6 +149,7 @@ def _repeated_pieces(texts: DataFrame, found: DataFrame, segments: int, length:
     listed = found.where("open").groupBy("id", "digest").agg(F.collect_list(F.struct("start", "more", "lead")).alias("runs"))
     listed = texts.drop("doc_id").join(listed, ["id", "digest"])
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
@@ -212,6 +214,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     covered = found.where("not open").select(*pieces.columns).union(pieces)
     covered = covered.groupBy("id", "digest").agg(F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("more") + length).alias("stop")))).alias("found"))
 
+    @frees_memory
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, found = batch.column("text").cast(pa.binary()), batch.column("found")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tracksynth.llm import tables
 from tracksynth.llm.components import components
-from tracksynth.llm.textblocks import LOWER, Spans, mix, text_blocks, words
+from tracksynth.llm.textblocks import LOWER, Spans, frees_memory, mix, text_blocks, words
 
 #: N-grams are counted in this many cells; a shared cell only blurs the order.
 COUNT_CELLS = 1 << 20
@@ -72,6 +72,7 @@ def _sketch(grams: np.ndarray, longs: int) -> np.ndarray:
 def _frequencies(docs: DataFrame, n: int) -> np.ndarray:
     """How many texts have an n-gram of each cell, on a logarithmic scale."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNT_CELLS, np.int64)
         for batch in batches:
@@ -83,6 +84,7 @@ def _frequencies(docs: DataFrame, n: int) -> np.ndarray:
             if counts.any():
                 yield pa.RecordBatch.from_pydict({"chunk": [chunk], "counts": [counts.astype("<i8").tobytes()]})
 
+    @frees_memory
     def add(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in chunks:
@@ -105,6 +107,7 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, n))
 
+    @frees_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
         for batch in batches:
@@ -183,6 +186,7 @@ def _links(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame
     bitmap[found.column(0).to_numpy()] = found.column(1).to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
+    @frees_memory
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
         for batch in batches:

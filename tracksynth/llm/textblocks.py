@@ -9,8 +9,9 @@ of the block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,24 @@ BASE = 0x9E3779B97F4A7C17
 CODES = np.random.default_rng(20240506).integers(1, 2**64, (2, 256), dtype=np.uint64)
 
 
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Gives a task's memory back to the system when it ends.
+
+    Spark keeps its Python workers for later tasks, and their allocator keeps
+    what it has once had, beside whatever the later tasks and the JVM need.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit values over all bits (the splitmix64 finaliser)."""
     x = np.asarray(x, np.uint64)

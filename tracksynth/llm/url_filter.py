@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksynth.llm import tables, worker_files
+from tracksynth.llm.textblocks import frees_memory
 
 LARGEST_LIST = 1 << 31
 ENTRY = np.dtype([("key", "<u8"), ("start", "<i8"), ("size", "<i4"), ("labels", "<i4"), ("path", "<i4"), ("allow", "<i4")])
@@ -99,6 +100,7 @@ def judge(pages: DataFrame, url_list: str, otherwise: str = "allow") -> DataFram
     """
     columns = [c for c in pages.columns if c not in ("rule", "verdict")]
 
+    @frees_memory
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = _opened(url_list)
         for batch in batches:
