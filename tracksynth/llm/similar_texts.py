@@ -7,7 +7,7 @@ bound on what the rest can have in common, and the sets of those that remain are
 compared once.
 
 Groups can be very large, so their pairs are not listed. Every text is first
-compared with one text per shared n-gram. Only texts that are still in
+compared with two texts per shared n-gram. Only texts that are still in
 different components after that are compared with each other.
 """
 
@@ -225,16 +225,19 @@ def group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sizes = classes.select("node", "n", *(F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_LONGS)))
     grams = classes.select("node", F.posexplode("prefix").alias("place", "gram"))
 
-    # One comparison per shared n-gram: with the smallest node that has it.
-    pivots = grams.groupBy("gram").agg(F.min("node").alias("pivot"), F.count("*").alias("holders")).where("holders > 1")
-    shared = tables.stored(grams.join(pivots.drop("holders"), "gram"), "shared-ngrams")
-    pairs = shared.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    # Two comparisons per shared n-gram, with texts drawn anew for each n-gram, so that a
+    # text of a large group meets many others of it.
+    turn = F.xxhash64("gram", "node")
+    drawn = grams.groupBy("gram").agg(F.min_by("node", turn).alias("one"), F.max_by("node", turn).alias("other")).where("one != other")
+    shared = tables.stored(grams.join(drawn, "gram"), "shared-ngrams")
+    met = shared.select("node", F.explode(F.array("one", "other")).alias("met")).where("node != met")
+    pairs = met.select(F.least("node", "met").alias("a"), F.greatest("node", "met").alias("b")).distinct()
     pairs = tables.stored(_promising(pairs, classes, percent), "pairs")
     near = tables.stored(_links(docs, pairs, n, percent), "near-links")
     joined = tables.stored(components(near), "components")
 
     # Then texts of different components; those of an n-gram's largest component aren't compared with each other.
-    placed = shared.drop("pivot").join(sizes, "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = shared.drop("one", "other").join(sizes, "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = tables.stored(placed, "placed-ngrams")
     held = placed.groupBy("gram", "component").count()
     main = held.groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
@@ -246,8 +249,8 @@ def group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         & ((100 + percent) * F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place")) >= percent * (F.col("a_n") + F.col("b_n")))
         & _can_be_alike(percent)
     )
-    rest = rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    rest = rest.join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
+    rest = rest.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+    rest = rest.join(pairs, ["a", "b"], "left_anti")
     links = near.union(_links(docs, tables.stored(_promising(rest, classes, percent), "pairs"), n, percent))
     joined = tables.stored(components(links), "components")
 
