@@ -20,7 +20,6 @@ from tracksynth.functions import draws
 
 WAIT_MIN, WAIT_MAX = 5.0, 60.0
 BUCKET_SECONDS = 900
-BROADCAST_ROW_LIMIT = 1_000_000
 
 PAIR_COLUMNS = [
     "station_id",
@@ -38,14 +37,6 @@ def change_stations(stations: DataFrame) -> DataFrame:
     return stations.filter(F.col("change_station")).select("station_id").distinct()
 
 
-def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows;
-    otherwise leave the join strategy to the planner (shuffle join, or an
-    adaptive broadcast if the runtime size turns out small)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _at_interchanges(cleaned: DataFrame, interchanges: DataFrame) -> DataFrame:
     return cleaned.join(interchanges, "station_id", "left_semi")
 

@@ -201,8 +201,8 @@ def noise_combined_single_plan(spark: SparkSession, base_dir: str, run_date: str
 
 
 def written(name: str, plan):
-    def job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-        return sinks.write_table(plan(spark, base_dir), session.output_path(spark, name, output_dir))
+    def job(spark: SparkSession, base_dir: str, output_dir: str | None = None, run_date: str = RUN_DATE) -> DataFrame:
+        return sinks.write_table(plan(spark, base_dir, run_date), session.output_path(spark, name, output_dir))
 
     job.__name__ = name
     job.__doc__ = f"Build ``{name}`` and write it as its own table; returns the written rows."
@@ -245,7 +245,7 @@ def matcher_recall(spark: SparkSession, base_dir: str, output_dir: str | None =
     """How often matching a noisy single-train trajectory back to the cleaned
     timetable recovers the ride's own train, per noise kind. The rides and
     their run scores are written once to the work folder."""
-    work = session.work_root(spark, output_dir)
+    work = session.work_folder(spark, "matcher-recall", output_dir)
     rides = sinks.write_table(noisy_rides(spark, base_dir), f"{work}/recall_rides")
     scored = sinks.write_table(matching.score_runs(rides, cleaned_timetable(spark, base_dir)), f"{work}/recall_scores")
     return matching.matcher_recall(scored, rides)

@@ -21,7 +21,7 @@ RUN_DATE = pack.DEFAULT_RUN_DATE
 
 def _interchanges(spark: SparkSession, base_dir: str) -> DataFrame:
     stations = read_stations(spark, table_path(base_dir, "stations"))
-    return transfers.size_checked_broadcast(transfers.change_stations(stations))
+    return transfers.change_stations(stations)
 
 
 def _journey_stops(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def _transfer_ground_truth_job(name: str, truncate_first_leg: bool):
     def job(
         spark: SparkSession, base_dir: str, output_dir: str | None = None, cleaned: DataFrame | None = None
     ) -> DataFrame:
-        work = session.work_root(spark, output_dir)
+        work = session.work_folder(spark, name, output_dir)
         # The cleaned timetable feeds four joins and the connections two:
         # both are written once, which also cuts the lineage of the long
         # journey chain that follows.
@@ -170,8 +170,11 @@ def matched_users_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _restricted(spark: SparkSession, base_dir: str, run_date: str) -> DataFrame:
+    """Trajectories of matched users; the others' stops are dropped before anything is packed."""
     users = matching.matched_users(_matched_users(spark, base_dir))
-    return matching.restrict_users(_consistent(spark, base_dir, run_date), users)
+    stops = _journey_stops(spark, base_dir)
+    stops = stops.join(users.withColumnRenamed("imsi", "id"), "id", "left_semi").select(*stops.columns)
+    return pack.endpoints_consistent(pack.pack_journeys(stops, run_date))
 
 
 def restrict_matched_users(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -218,7 +221,7 @@ def match_trajectories_to_trains(
     The per-(trajectory, run) scores and the trajectory labels are written
     once to the work folder, since picking both legs reads them several
     times."""
-    work = session.work_root(spark, output_dir)
+    work = session.work_folder(spark, "match-trajectories", output_dir)
     cleaned = single.cleaned_timetable(spark, base_dir)
     single_rides = noise.remove_stations(
         pack.endpoints_consistent(pack.pack_single(single._trip_stops(spark, base_dir), run_date, shift_times=True)), 0.5

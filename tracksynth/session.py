@@ -10,6 +10,8 @@ outputs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.tracksynth.output.dir"
@@ -36,5 +38,10 @@ def work_root(spark: SparkSession, output_dir: str | None = None) -> str:
     return checkpoint_root(spark) or f"{output_root(spark, output_dir)}/_work"
 
 
+def work_folder(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
+    """A folder for one run's intermediate tables that no other run uses."""
+    return f"{work_root(spark, output_dir)}/{name}-{uuid.uuid4().hex}"
+
+
 def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
     return f"{output_root(spark, output_dir)}/{name}"
