@@ -45,9 +45,9 @@ def clamped_normal(salt: str, *keys, mean: float, sd: float, lo: float, hi: floa
 
 
 def hash_id(*keys, salt: str = "id", seed: int = DEFAULT_SEED) -> Column:
-    """Stable 60-bit non-negative id of a key (first 15 hex digits of md5)."""
-    hexed = F.substring(F.md5(_key(seed, salt, keys).cast("binary")), 1, 15)
-    return F.conv(hexed, 16, 10).cast("bigint")
+    """Stable 64-bit id of a key, of either sign (first 16 hex digits of md5)."""
+    hexed = F.substring(F.md5(_key(seed, salt, keys).cast("binary")), 1, 16)
+    return F.conv(hexed, 16, -10).cast("bigint")
 
 
 # ---------------------------------------------------------------------------
@@ -75,4 +75,6 @@ def sql_clamped_normal(salt: str, *keys: str, mean: float, sd: float, lo: float,
 
 
 def sql_hash_id(*keys: str, salt: str = "id", seed: int = DEFAULT_SEED) -> str:
-    return f"(('0x' || substr(md5({_sql_key(seed, salt, keys)}), 1, 15))::BIGINT)"
+    md5 = f"md5({_sql_key(seed, salt, keys)})"
+    high, low = f"('0x' || substr({md5}, 1, 8))::BIGINT", f"('0x' || substr({md5}, 9, 8))::BIGINT"
+    return f"(({high} - CASE WHEN {high} >= 2147483648 THEN 4294967296 ELSE 0 END) * 4294967296 + {low})"

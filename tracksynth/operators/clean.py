@@ -83,23 +83,22 @@ def train_signature(repaired: DataFrame) -> DataFrame:
     )
 
 
-RUN_STATE_COLUMNS = ["k1", "n1", "k2", "kn", "has_first"]
+RUN_STATE_COLUMNS = ["k1", "k2", "kn", "has_first"]
 
 
 def run_state(repaired: DataFrame) -> DataFrame:
-    """Per train code everything the signature needs, in a form that merges:
-    first row key ``k1``, how many rows share it ``n1``, smallest key above it
-    ``k2``, last row key ``kn`` and whether a stop_order 1 row was seen.
-    Two states of the same code combine with :func:`merge_run_states`, so a
-    stream can fold in new rows without revisiting the old ones."""
-    keyed = _keyed(repaired)
+    """Per train code what the signature of its distinct rows needs: first row
+    ``k1``, next row ``k2``, last row ``kn`` and whether a stop_order 1 row was
+    seen. The row keys hold every column, so repeated rows fall together and two
+    states of a code combine with :func:`merge_run_states` whatever they share."""
+    whole = F.struct(stop_key().alias("k"), "categoria", "stazione")
+    keyed = repaired.select("codice_treno", "stop_order", whole.alias("k"))
     ext = _run_extremes(keyed)
     return (
         keyed.join(ext.hint("shuffle_merge"), "codice_treno")
         .groupBy("codice_treno")
         .agg(
             F.max("k1").alias("k1"),
-            F.sum(F.col("k").eqNullSafe(F.col("k1")).cast("int")).alias("n1"),
             F.min(F.when(F.col("k") > F.col("k1"), F.col("k"))).alias("k2"),
             F.max("kn").alias("kn"),
             F.max("has_first").alias("has_first"),
@@ -109,22 +108,14 @@ def run_state(repaired: DataFrame) -> DataFrame:
 
 def merge_run_states(old: DataFrame, new: DataFrame) -> DataFrame:
     """Full outer merge of two run states by train code (either side may lack
-    a code). The merged state equals :func:`run_state` over both row sets.
-    Other columns of ``old`` are carried along (null for new codes)."""
-    extra = [c for c in old.columns if c not in RUN_STATE_COLUMNS and c != "codice_treno"]
-    o = old.select("codice_treno", *[F.col(c).alias(f"o_{c}") for c in RUN_STATE_COLUMNS], *extra)
+    a code). The merged state equals :func:`run_state` over both row sets."""
+    o = old.select("codice_treno", *[F.col(c).alias(f"o_{c}") for c in RUN_STATE_COLUMNS])
     n = new.select("codice_treno", *[F.col(c).alias(f"n_{c}") for c in RUN_STATE_COLUMNS])
-    j = o.join(n, "codice_treno", "full_outer")
     k1 = F.least("o_k1", "n_k1")
     above = [F.when(F.col(c) > k1, F.col(c)) for c in ("o_k1", "o_k2", "n_k1", "n_k2")]
-    n1 = F.coalesce(F.when(F.col("o_k1").eqNullSafe(k1), F.col("o_n1")), F.lit(0)) + F.coalesce(
-        F.when(F.col("n_k1").eqNullSafe(k1), F.col("n_n1")), F.lit(0)
-    )
-    return j.select(
+    return o.join(n, "codice_treno", "full_outer").select(
         "codice_treno",
-        *extra,
         k1.alias("k1"),
-        n1.cast("long").alias("n1"),
         F.least(*above).alias("k2"),
         F.greatest("o_kn", "n_kn").alias("kn"),
         F.greatest("o_has_first", "n_has_first").alias("has_first"),
@@ -132,14 +123,15 @@ def merge_run_states(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def state_signature(state: DataFrame) -> DataFrame:
-    """Run signature from a run state; equals :func:`train_signature` over
-    the rows the state was built from."""
+    """Run signature of a run's distinct rows. :func:`train_signature` counts
+    repeated rows as stops; this one does not, so cleaning a cleaned timetable
+    again finds the same signatures."""
     return state.filter(F.col("has_first") == 1).select(
         "codice_treno",
-        F.col("k1.d").alias("od_date_time_start"),
-        F.when(F.col("n1") >= 2, F.col("k1.d")).otherwise(F.col("k2.d")).alias("second_value"),
-        F.col("k1.s").alias("origin"),
-        F.col("kn.s").alias("destination"),
+        F.col("k1.k.d").alias("od_date_time_start"),
+        F.col("k2.k.d").alias("second_value"),
+        F.col("k1.k.s").alias("origin"),
+        F.col("kn.k.s").alias("destination"),
     )
 
 
@@ -198,7 +190,8 @@ def representative_trains(complete: DataFrame) -> DataFrame:
 
 
 def clean_timetable(stops: DataFrame, signature: str = "route_end") -> DataFrame:
-    """All distinct rows of the representative runs, times repaired.
+    """All distinct rows of the representative runs, times repaired. Cleaning
+    the result again changes nothing.
 
     ``signature='route_end'`` reads the destination at the end of the run;
     ``'reference'`` reproduces the original program's signature, under which
@@ -206,7 +199,7 @@ def clean_timetable(stops: DataFrame, signature: str = "route_end") -> DataFrame
     """
     repaired = repair_times(stops.select(*TIMETABLE_COLUMNS))
     if signature == "route_end":
-        sig = train_signature(repaired)
+        sig = state_signature(run_state(repaired))
     elif signature == "reference":
         sig = train_signature_reference(repaired)
     else:
@@ -289,7 +282,8 @@ cleaned AS (
 
 def cleaned_ctes(source: str = "timetable_stops", signature: str = "route_end") -> str:
     """CTE chain ending in ``cleaned`` (the cleaned timetable)."""
-    sig = SIGNATURE_SQL if signature == "route_end" else SIGNATURE_REFERENCE_SQL
+    distinct_rows = SIGNATURE_SQL.replace("FROM repaired", "FROM (SELECT DISTINCT * FROM repaired)")
+    sig = distinct_rows if signature == "route_end" else SIGNATURE_REFERENCE_SQL
     return ",".join([REPAIRED_SQL.format(source=source), sig, COMPLETE_SQL, CLEANED_SQL])
 
 

@@ -1,8 +1,8 @@
 """Trajectory packing: one row per trip with ordered station/time lists.
 
-Packing groups the rows of one trip (a single ride, bounded by the length
-of a run) with ``collect_list`` of a struct and sorts the array inside the
-aggregate, so the order never depends on an earlier sort surviving a
+Packing groups the distinct rows of one trip (a single ride, bounded by the
+length of a run) with ``collect_set`` of a struct, which drops repeats before
+the only shuffle, and sorts the array inside the aggregate, so the order never depends on an earlier sort surviving a
 shuffle. Picking one trajectory per (passenger, origin, destination) is a
 partial ``min`` of a struct, so a passenger with very many trips is
 pre-aggregated on the map side instead of ranked inside one task.
@@ -57,8 +57,10 @@ def pack(
         F.col("station_id").alias("s"),
         t_start.alias("ts"),
         t_end.alias("te"),
+        # The other columns only tell rows apart: exact repeats count once.
+        *[F.col(c).alias(f"_{c}") for c in rows.columns if c not in trip_key],
     )
-    grouped = rows.distinct().groupBy(*trip_key).agg(F.array_sort(F.collect_list(elem)).alias("_sorted"))
+    grouped = rows.groupBy(*trip_key).agg(F.array_sort(F.collect_set(elem)).alias("_sorted"))
     return grouped.select(
         F.lit(run_date).alias("DATE_ID"),
         F.col(user_col).cast("bigint").alias("IMSI"),
