@@ -2,7 +2,8 @@
 their noisy variants.
 
 Every job takes ``(spark, base_dir)`` where ``base_dir`` holds the input
-tables as ``<name>.parquet``. Jobs that deliver a table write it under the
+tables as ``<name>.parquet``. The trajectory and noise jobs also take the
+ground truth itself, as a DataFrame, in its place. Jobs that deliver a table write it under the
 session's output folder (see ``tracksynth.session``) and return the rows
 read back from it.
 """
@@ -23,7 +24,9 @@ def _timetable(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_timetable(spark, table_path(base_dir, "timetable_stops"))
 
 
-def _trip_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+def _trip_stops(spark: SparkSession, base_dir: str | DataFrame) -> DataFrame:
+    if isinstance(base_dir, DataFrame):
+        return base_dir
     return read_trip_stops(spark, table_path(base_dir, "trip_stops"))
 
 
@@ -156,7 +159,7 @@ def perfect_trajectories_plan(spark: SparkSession, base_dir: str, run_date: str
     return pack.one_per_od(endpoint_consistency(spark, base_dir, run_date))
 
 
-def perfect_trajectories(spark: SparkSession, base_dir: str, output_dir: str | None = None, run_date: str = RUN_DATE) -> DataFrame:
+def perfect_trajectories(spark: SparkSession, base_dir: str | DataFrame, output_dir: str | None = None, run_date: str = RUN_DATE) -> DataFrame:
     """Noise-free trajectories, one per passenger and OD pair; writes ``perfect_trajectories``."""
     path = session.output_path(spark, "perfect_trajectories", output_dir)
     return sinks.write_table(perfect_trajectories_plan(spark, base_dir, run_date), path)
@@ -201,7 +204,7 @@ def noise_combined_single_plan(spark: SparkSession, base_dir: str, run_date: str
 
 
 def written(name: str, plan):
-    def job(spark: SparkSession, base_dir: str, output_dir: str | None = None, run_date: str = RUN_DATE) -> DataFrame:
+    def job(spark: SparkSession, base_dir: str | DataFrame, output_dir: str | None = None, run_date: str = RUN_DATE) -> DataFrame:
         return sinks.write_table(plan(spark, base_dir, run_date), session.output_path(spark, name, output_dir))
 
     job.__name__ = name

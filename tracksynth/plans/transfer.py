@@ -2,7 +2,8 @@
 and trajectories of the external journey table with their noisy variants.
 
 Jobs take ``(spark, base_dir)``; see ``tracksynth.plans.single`` for where
-written tables go.
+written tables go. The trajectory and noise jobs also take the journeys
+themselves, as a DataFrame; every passenger then counts as matched.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ def _interchanges(spark: SparkSession, base_dir: str) -> DataFrame:
     return transfers.change_stations(stations)
 
 
-def _journey_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+def _journey_stops(spark: SparkSession, base_dir: str | DataFrame) -> DataFrame:
+    if isinstance(base_dir, DataFrame):
+        return base_dir
     return read_journey_stops(spark, table_path(base_dir, "journey_stops"))
 
 
@@ -47,8 +50,10 @@ def arriving_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     return transfers.arriving_legs(single.cleaned_timetable(spark, base_dir), _interchanges(spark, base_dir))
 
 
-def _pairs(spark: SparkSession, base_dir: str, cleaned: DataFrame, strategy: str = "bucketed") -> DataFrame:
-    inter = _interchanges(spark, base_dir)
+def _pairs(
+    spark: SparkSession, base_dir: str, cleaned: DataFrame, strategy: str = "bucketed", stations: DataFrame | None = None
+) -> DataFrame:
+    inter = _interchanges(spark, base_dir) if stations is None else transfers.change_stations(stations)
     return transfers.transfer_pairs(
         transfers.departing_legs(cleaned, inter), transfers.arriving_legs(cleaned, inter), strategy=strategy
     )
@@ -112,7 +117,11 @@ def transfer_ground_truth_plan(
 
 def _transfer_ground_truth_job(name: str, truncate_first_leg: bool):
     def job(
-        spark: SparkSession, base_dir: str, output_dir: str | None = None, cleaned: DataFrame | None = None
+        spark: SparkSession,
+        base_dir: str,
+        output_dir: str | None = None,
+        cleaned: DataFrame | None = None,
+        stations: DataFrame | None = None,
     ) -> DataFrame:
         work = session.work_folder(spark, name, output_dir)
         # The cleaned timetable feeds four joins and the connections two:
@@ -120,7 +129,8 @@ def _transfer_ground_truth_job(name: str, truncate_first_leg: bool):
         # journey chain that follows.
         if cleaned is None:
             cleaned = sinks.write_table(single.cleaned_timetable(spark, base_dir), f"{work}/{name}_cleaned")
-        pairs = sinks.write_table(transfers.with_journey_id(_pairs(spark, base_dir, cleaned)), f"{work}/{name}_pairs")
+        pairs = transfers.with_journey_id(_pairs(spark, base_dir, cleaned, stations=stations))
+        pairs = sinks.write_table(pairs, f"{work}/{name}_pairs")
         legs = journeys.journey_legs(pairs, cleaned, truncate_first_leg)
         thinned = journeys.thin_context(journeys.change_context(journeys.stitch(legs)))
         return sinks.write_table(journeys.journey_ground_truth(thinned), session.output_path(spark, name, output_dir))
@@ -129,7 +139,7 @@ def _transfer_ground_truth_job(name: str, truncate_first_leg: bool):
     job.__doc__ = (
         "Transfer ground truth job (first leg "
         + ("cut at the interchange" if truncate_first_leg else "uncut, as the original program")
-        + f"); writes ``{name}``. ``cleaned`` may pass an already written cleaned timetable."
+        + f"); writes ``{name}``. ``cleaned`` may pass an already written cleaned timetable, ``stations`` the registry."
     )
     return job
 
@@ -171,6 +181,8 @@ def matched_users_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _restricted(spark: SparkSession, base_dir: str, run_date: str) -> DataFrame:
     """Trajectories of matched users; the others' stops are dropped before anything is packed."""
+    if isinstance(base_dir, DataFrame):
+        return _consistent(spark, base_dir, run_date)
     users = matching.matched_users(_matched_users(spark, base_dir))
     stops = _journey_stops(spark, base_dir)
     stops = stops.join(users.withColumnRenamed("imsi", "id"), "id", "left_semi").select(*stops.columns)
@@ -209,8 +221,6 @@ noise_insert_transfer_shifted = single.written("noise_insert_transfer_shifted",
 noise_combined_transfer = single.written("noise_combined_transfer", noise_combined_transfer_plan)
 
 
-
-
 def match_trajectories_to_trains(
     spark: SparkSession, base_dir: str, run_date: str = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:

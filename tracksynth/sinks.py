@@ -9,9 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tracksynth.schemas import TRAJECTORY
-
-# Text must survive exactly: station names may carry padding spaces.
-CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+from tracksynth.sources import CSV_OPTIONS
 
 
 def write_table(

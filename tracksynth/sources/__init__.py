@@ -1,6 +1,7 @@
 """Readers for the input tables and for files the jobs write."""
 
 from tracksynth.sources.tables import (
+    CSV_OPTIONS,
     read_journey_stops,
     read_matched_users,
     read_stations,
@@ -11,6 +12,7 @@ from tracksynth.sources.tables import (
 )
 
 __all__ = [
+    "CSV_OPTIONS",
     "read_journey_stops",
     "read_matched_users",
     "read_stations",

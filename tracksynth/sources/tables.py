@@ -8,25 +8,31 @@ the projection and pushes filters into the scan).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracksynth import schemas
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` inside a folder of parquet tables."""
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+# Text must survive exactly: station names may carry padding spaces.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` inside a folder of input tables."""
+    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one input table with its declared schema.
 
     ``fmt`` may be ``parquet`` (default) or ``csv``; CSV files must carry a
-    header line, as the timetable exports do.
+    header line, as the timetable exports do; their columns may stand in any order.
     """
     schema = schemas.TABLES[name]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        text = spark.read.options(**CSV_OPTIONS).csv(path)
+        return text.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return reader.format(fmt).load(path)
 
 
