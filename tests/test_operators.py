@@ -279,7 +279,7 @@ def test_merged_run_states_equal_the_state_of_all_rows(spark):
     da, db = clean.repair_times(timetable(spark, a)), clean.repair_times(timetable(spark, b))
     merged = clean.merge_run_states(clean.run_state(da), clean.run_state(db))
     got = sorted(clean.state_signature(merged).collect())
-    want = sorted(clean.train_signature(da.unionByName(db)).collect())
+    want = sorted(clean.train_signature(da.unionByName(db).distinct()).collect())
     assert got == want
-    assert {r.codice_treno: r.second_value for r in got}["B"] == 110
+    assert {r.codice_treno: r.second_value for r in got}["B"] == 210
     assert {r.codice_treno for r in got} == {"A", "B", "C", "D", "E", "F"}

@@ -1,6 +1,8 @@
 """Laws of the random draws (checked where there are at least 10 000 units),
 partition independence, and properties of the physical plans."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def test_user_ids_are_uniform(spark, sf01):
     blocks = u.groupBy(F.floor(F.col("imsi") / 1000).alias("b")).count().collect()
     assert len(blocks) == 10
     assert all(abs(b["count"] / n - 0.1) <= 0.01 for b in blocks)
-    assert u.agg(F.min("imsi"), F.max("imsi")).collect()[0] >= (0, 0)
+    assert u.filter(~F.col("imsi").between(0, 9999)).isEmpty()
 
 
 def test_od_positions_are_in_range(spark, sf01):
@@ -131,7 +133,8 @@ def test_no_python_in_plans(spark, sf001, job):
 def test_registry_is_broadcast_and_pairs_join_on_time_bucket(spark, sf001):
     plan = _plan(transfer.transfer_pairs(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert "_b" in plan
+    keys = [line for line in plan.split("\n") if "Join" in line and "departure_train_id" in line]
+    assert keys and all(re.search(r"\[station_id#\d+, _b#\d+L?\], \[station_id#\d+, _b#\d+L?\]", line) for line in keys)
 
 
 def test_scan_prunes_columns(spark, sf001):
