@@ -255,7 +255,7 @@ def test_matcher_finds_the_ridden_runs(spark):
         ],
     )
     got = {(r.leg, r.matched_train, r.matched_stops) for r in matching.match_trajectories(rides, cleaned).filter("IMSI = 1").collect()}
-    by_key = matching.pick_trains(matching.score_runs(rides, cleaned), matching.trajectory_info(rides).filter("traj_key = 'ride'"))
+    by_key = matching.pick_trains(matching.score_runs(matching.observations(rides), cleaned), matching.trajectory_info(rides).filter("traj_key = 'ride'"))
     assert {(r.leg, r.matched_train) for r in by_key.collect()} == {(1, "A")}
     assert (1, "A", 3) in got and (2, "C", 2) in got
 

@@ -250,5 +250,5 @@ def matcher_recall(spark: SparkSession, base_dir: str, output_dir: str | None =
     their run scores are written once to the work folder."""
     work = session.work_folder(spark, "matcher-recall", output_dir)
     rides = sinks.write_table(noisy_rides(spark, base_dir), f"{work}/recall_rides")
-    scored = sinks.write_table(matching.score_runs(rides, cleaned_timetable(spark, base_dir)), f"{work}/recall_scores")
+    scored = sinks.write_table(matching.score_runs(matching.observations(rides), cleaned_timetable(spark, base_dir)), f"{work}/recall_scores")
     return matching.matcher_recall(scored, rides)

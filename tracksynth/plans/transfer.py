@@ -15,7 +15,7 @@ from tracksynth import session, sinks
 from tracksynth.operators import clean as _clean
 from tracksynth.operators import journeys, matching, noise, pack, transfers
 from tracksynth.plans import single
-from tracksynth.sources import read_journey_stops, read_matched_users, read_stations, table_path
+from tracksynth.sources import read_journey_stops, read_matched_users, read_observed_stops, read_stations, table_path
 
 RUN_DATE = pack.DEFAULT_RUN_DATE
 
@@ -239,10 +239,24 @@ def match_trajectories_to_trains(
     journey_rides = noise.insert_noise(pack.pack_journeys(_journey_stops(spark, base_dir), run_date, shift_times=True))
     rides = single_rides.unionByName(journey_rides)
     rides = sinks.write_table(rides, f"{work}/match_rides")
-    scored = sinks.write_table(matching.score_runs(rides, cleaned), f"{work}/match_scores")
+    scored = sinks.write_table(matching.score_runs(matching.observations(rides), cleaned), f"{work}/match_scores")
     return matching.pick_trains(scored, matching.trajectory_info(rides))
 
 
+def match_observed_stops(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The train or trains that each person most likely rode, from the stations
+    where their phone was seen; people who took no train have a null train."""
+    work = session.work_folder(spark, "match-observed", output_dir)
+    seen = matching.sightings(read_observed_stops(spark, table_path(base_dir, "observed_stops")))
+    scored = sinks.write_table(matching.score_runs(seen, single.cleaned_timetable(spark, base_dir)), f"{work}/scores")
+    people = read_observed_stops(spark, table_path(base_dir, "observed_stops")).select("trajectory_id").distinct()
+    counts = seen.groupBy("traj_key").agg(F.count("*").cast("int").alias("observed_stops"))
+    info = people.join(counts, F.col("trajectory_id") == F.col("traj_key"), "left").select(
+        F.col("trajectory_id").alias("traj_key"), "trajectory_id", F.coalesce("observed_stops", F.lit(0)).alias("observed_stops")
+    )
+    return matching.pick_trains(scored, info)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of the jobs above.
 

@@ -90,6 +90,15 @@ MATCHED_USERS = T.StructType(
     ]
 )
 
+OBSERVED_STOPS = T.StructType(
+    [
+        T.StructField("trajectory_id", T.LongType()),
+        T.StructField("station_id", T.IntegerType()),
+        T.StructField("arrival", T.LongType()),
+        T.StructField("departure", T.LongType()),
+    ]
+)
+
 # The matcher's exchange layout: one row per trajectory, lists as '|' text.
 TRAJECTORY = T.StructType(
     [
@@ -113,4 +122,5 @@ TABLES = {
     "trip_stops": TRIP_STOPS,
     "journey_stops": JOURNEY_STOPS,
     "matched_users": MATCHED_USERS,
+    "observed_stops": OBSERVED_STOPS,
 }

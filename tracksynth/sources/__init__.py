@@ -4,6 +4,7 @@ from tracksynth.sources.tables import (
     CSV_OPTIONS,
     read_journey_stops,
     read_matched_users,
+    read_observed_stops,
     read_stations,
     read_table,
     read_timetable,
@@ -15,6 +16,7 @@ __all__ = [
     "CSV_OPTIONS",
     "read_journey_stops",
     "read_matched_users",
+    "read_observed_stops",
     "read_stations",
     "read_table",
     "read_timetable",

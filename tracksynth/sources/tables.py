@@ -55,3 +55,7 @@ def read_journey_stops(spark: SparkSession, path: str, fmt: str = "parquet") ->
 
 def read_matched_users(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, path, "matched_users", fmt)
+
+
+def read_observed_stops(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, path, "observed_stops", fmt)
