@@ -123,17 +123,17 @@ def _transfer_ground_truth_job(name: str, truncate_first_leg: bool):
         cleaned: DataFrame | None = None,
         stations: DataFrame | None = None,
     ) -> DataFrame:
-        work = session.work_folder(spark, name, output_dir)
         # The cleaned timetable feeds four joins and the connections two:
         # both are written once, which also cuts the lineage of the long
         # journey chain that follows.
-        if cleaned is None:
-            cleaned = sinks.write_table(single.cleaned_timetable(spark, base_dir), f"{work}/{name}_cleaned")
-        pairs = transfers.with_journey_id(_pairs(spark, base_dir, cleaned, stations=stations))
-        pairs = sinks.write_table(pairs, f"{work}/{name}_pairs")
-        legs = journeys.journey_legs(pairs, cleaned, truncate_first_leg)
-        thinned = journeys.thin_context(journeys.change_context(journeys.stitch(legs)))
-        return sinks.write_table(journeys.journey_ground_truth(thinned), session.output_path(spark, name, output_dir))
+        with session.passing_folder(spark, name, output_dir) as work:
+            if cleaned is None:
+                cleaned = sinks.write_table(single.cleaned_timetable(spark, base_dir), f"{work}/cleaned")
+            pairs = transfers.with_journey_id(_pairs(spark, base_dir, cleaned, stations=stations))
+            pairs = sinks.write_table(pairs, f"{work}/pairs")
+            legs = journeys.journey_legs(pairs, cleaned, truncate_first_leg)
+            thinned = journeys.thin_context(journeys.change_context(journeys.stitch(legs)))
+            return sinks.write_table(journeys.journey_ground_truth(thinned), session.output_path(spark, name, output_dir))
 
     job.__name__ = name
     job.__doc__ = (

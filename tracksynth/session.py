@@ -11,6 +11,8 @@ outputs.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,11 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession, output_dir: str | None = None) -> str:
+    """Where intermediate tables go. On a cluster a place must be named: the
+    default table location may be a disk that only one machine sees."""
+    named = output_dir or spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not (checkpoint_root(spark) or named or spark.sparkContext.master.startswith("local")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return checkpoint_root(spark) or f"{output_root(spark, output_dir)}/_work"
 
 
@@ -43,5 +50,16 @@ def work_folder(spark: SparkSession, name: str, output_dir: str | None = None) -
     return f"{work_root(spark, output_dir)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, name: str, output_dir: str | None = None) -> Iterator[str]:
+    """A new work folder that is removed again when its tables have been used."""
+    folder = work_folder(spark, name, output_dir)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
     return f"{output_root(spark, output_dir)}/{name}"
