@@ -1,5 +1,4 @@
-"""Hand-computed cases per operator, including the traps of the original
-program (string stop order, default window frames, null handling)."""
+"""Hand-computed cases per operator, odd inputs included."""
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

@@ -136,7 +136,7 @@ def state_signature(state: DataFrame) -> DataFrame:
 
 
 def train_signature_reference(repaired: DataFrame) -> DataFrame:
-    """The signature as the original program computes it: taken at every
+    """The signature read at the first stop: taken at every
     stop_order 1 row, with the second departure read right after that row and
     the destination read from the last row sharing its arrival (the default
     window frame ends at the current row's peers)."""
@@ -194,7 +194,7 @@ def clean_timetable(stops: DataFrame, signature: str = "route_end") -> DataFrame
     the result again changes nothing.
 
     ``signature='route_end'`` reads the destination at the end of the run;
-    ``'reference'`` reproduces the original program's signature, under which
+    ``'reference'`` reads it at the first stop, under which
     branches sharing a start collapse into one run.
     """
     repaired = repair_times(stops.select(*TIMETABLE_COLUMNS))

@@ -78,7 +78,7 @@ def clean_timetable(spark: SparkSession, base_dir: str, output_dir: str | None =
 
 
 def clean_timetable_reference(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cleaning with the original program's signature; writes ``clean_timetable_reference``."""
+    """Cleaning by the signature read at the first stop; writes ``clean_timetable_reference``."""
     path = session.output_path(spark, "clean_timetable_reference", output_dir)
     return sinks.write_table(cleaned_timetable(spark, base_dir, "reference"), path, sort_by=clean.CLEAN_SORT)
 

@@ -84,7 +84,7 @@ def journey_legs_truncated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stitched_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both uncut legs stitched by time, as the original program does."""
+    """Both uncut legs stitched by time."""
     return journeys.stitch(journey_legs(spark, base_dir))
 
 
@@ -138,7 +138,7 @@ def _transfer_ground_truth_job(name: str, truncate_first_leg: bool):
     job.__name__ = name
     job.__doc__ = (
         "Transfer ground truth job (first leg "
-        + ("cut at the interchange" if truncate_first_leg else "uncut, as the original program")
+        + ("cut at the interchange" if truncate_first_leg else "uncut")
         + f"); writes ``{name}``. ``cleaned`` may pass an already written cleaned timetable, ``stations`` the registry."
     )
     return job
