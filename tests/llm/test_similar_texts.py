@@ -82,3 +82,8 @@ def test_components_of_chains_and_stars(spark):
     want = smallest_reachable(len(nodes), [(at[a], at[b]) for a, b in links if a != b])
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted(map(tuple, got)) == [(x, nodes[want[i]]) for i, x in enumerate(nodes)]
+
+
+@pytest.mark.parametrize("text", ["one", "two words", "now three words", "these are four words"])
+def test_a_short_text_alone_in_its_partition(spark, make_docs, text):
+    assert [r.text for r in similar_texts.one_of_each(make_docs([text]).coalesce(1)).collect()] == [text]

@@ -43,7 +43,7 @@ def ngram_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[pa.RecordBatch,
         starts, ends, first = words(data, offsets)
         word = Spans(data).digest(starts, ends)
         gram = np.zeros(len(word), np.uint64)
-        for k in range(n):
+        for k in range(min(n, len(word))):
             gram[: len(word) - k] = mix(gram[: len(word) - k] + np.uint64(k + 1)) + word[k:]
         sets = []
         for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
