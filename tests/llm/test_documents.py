@@ -51,6 +51,16 @@ def test_later_loads_are_compared_with_the_index(spark, make_docs):
     assert index.rows().count() == 3
 
 
+def test_missing_and_repeated_ids_cost_no_text(spark):
+    rows = [(None, "alone"), (None, "two"), (None, "TWO"), (None, "with an id"), (3, "with an id"),
+            (5, "copy"), (6, "copy"), (5, "own text"), (5, "more"), (5, "more"), (None, None)]
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, row string")
+    left = exact_dedup.survivors(docs, fresh_index(spark))
+    assert left.columns == docs.columns
+    got = sorted((r.doc_id or 0, lower(r.text)) for r in left.collect())
+    assert got == [(0, ""), (0, "alone"), (0, "two"), (3, "with an id"), (5, "more"), (5, "own text"), (6, "copy")]
+
+
 def test_the_index_is_read_without_a_shuffle(spark, make_docs):
     index = fresh_index(spark)
     exact_dedup.add(make_docs(["a", "b"]), index)

@@ -75,9 +75,18 @@ def add(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 
 def survivors(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The documents that stay after :func:`add`, one row per ``doc_id``, with their own columns."""
-    kept = add(docs, index).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The documents that stay after :func:`add`, one row for each text, with their own columns.
+
+    Rows are told apart by text and ``doc_id`` together, so neither a missing
+    nor a repeated ``doc_id`` costs a text.
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    # Equal structs may hold nulls, and one column serves both the join and the choice of a row.
+    kept = add(docs, index).where("kept").select(F.struct("text_sha256", "doc_id").alias(row))
+    told = docs.withColumn(row, F.struct(text_sha256().alias("text_sha256"), "doc_id"))
+    return told.join(kept, row, "left_semi").dropDuplicates([row]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
