@@ -256,11 +256,19 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def in_a_language(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """The rows, with all their columns, whose text is in one of the model's languages: not ``und``."""
+    """The rows, with all their columns, whose text is in one of the model's languages: not ``und``.
+
+    A model without languages can't tell, so every text that has a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @frees_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not shared.value.languages:
+            for batch in batches:
+                for rows, data, offsets in text_blocks(batch):
+                    yield rows.filter(pa.array(_has_letter(LOWER[data], offsets)))
+            return
         for rows, best, _ in _judged(batches, shared.value):
             yield rows.filter(pa.array(best < len(shared.value.languages)))
 
