@@ -58,6 +58,24 @@ def test_scores_follow_the_counts(spark, make_docs, monkeypatch, frequent):
     assert sum(made_up) <= 0.02 * len(made_up)
 
 
+def test_a_filter_too_large_for_a_file_gives_the_same_scores(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 40)
+    monkeypatch.setattr(lm, "segments_for", lambda docs: 8)
+    rng = random.Random(6)
+    vocabulary = [word(rng) for _ in range(200)]
+    texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 300), vocabulary) for _ in range(40))]
+    known, new = make_docs(texts[:40]), make_docs([*texts, "never Seen words"])
+    want = {r.doc_id: r for r in lm.score(new, lm.learn(known)).collect()}
+    monkeypatch.setattr(lm, "MAPPED_SEGMENTS", 4)
+    monkeypatch.setattr(lm, "CHUNK_BITS", 12)
+    model = lm.learn(known)
+    assert model.table is not None
+    got = lm.score(new, model).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert tuple(r) == pytest.approx(tuple(want[r.doc_id]))
+
+
 def test_levels_are_read_back():
     rng = np.random.default_rng(1)
     grams, counts = np.unique(rng.integers(0, 2**64, 50_000, np.uint64)), rng.geometric(0.2, 50_000)

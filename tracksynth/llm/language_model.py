@@ -6,18 +6,20 @@ filter, and read back by probing for the first entry, the second and so on
 until one is missing. The probability of a word after another one is their
 count smoothed with the word's own probability.
 
-The filter grows with the corpus, up to ``LARGEST_FILTER``; from there on the
-rarest pairs are left out. The exact counts of the most frequent words are sent
+The filter grows with the corpus. Up to ``MAPPED_SEGMENTS`` every worker has it as
+a file; a larger one stays in a table, and what a text needs to know is sent to
+the segment that holds it. The exact counts of the most frequent words are sent
 along; those of all other words are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,10 @@ END = np.uint64(0x452821E638D01377)
 RARE = np.uint64(0x13198A2E03707344)
 FREQUENT_WORDS = 1 << 20
 FREQUENT = np.dtype([("word", "<u8"), ("n", "<i8")])
-LARGEST_FILTER = 1 << 30
+#: Segments of a filter that every worker has as a file: those of 4 GB of text.
+MAPPED_SEGMENTS = 1 << 8
+#: Texts whose words and pairs are looked up together begin within so many bytes, as a power of two.
+CHUNK_BITS = 24
 BITS_PER_ENTRY = 16
 #: Words or pairs that are counted together before they are sent.
 TOKENS_AT_ONCE = 1 << 22
@@ -120,7 +125,7 @@ class LevelFilter:
         return mix((grams & np.uint64((1 << 48) - 1)) + np.uint64(level << 48))
 
     @classmethod
-    def segment(cls, grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
+    def segment(cls, grams: np.ndarray, counts: np.ndarray, most_bytes: float = np.inf) -> np.ndarray:
         level = np.searchsorted(LEVELS, counts, "right")
         while level.sum() * BITS_PER_ENTRY > 8 * most_bytes:
             keep = level > level.min()
@@ -163,6 +168,7 @@ class Model:
     bits: str
     start: np.ndarray
     size: np.ndarray
+    table: DataFrame | None = None  # segment, bits: the filter, where it is too large for a file
 
 
 def log_frequency(n: np.ndarray | Column, total: int, distinct: int) -> np.ndarray | Column:
@@ -197,7 +203,7 @@ def learn(docs: DataFrame) -> Model:
     def fill(group: pa.Table) -> pa.Table:
         grams, counts = unpack(group, grams=np.uint8, counts=np.int64)
         grams, counts = _add_up(_from_short(grams), counts)
-        bits = LevelFilter.segment(grams, counts, LARGEST_FILTER // segments)
+        bits = LevelFilter.segment(grams, counts)
         return pa.table({"segment": group.column("segment")[:1], "bits": pa.array([bits.tobytes()], pa.binary())})
 
     @frees_memory
@@ -209,6 +215,9 @@ def learn(docs: DataFrame) -> Model:
     rare = found.where(F.col("n") < least).mapInArrow(pack_words, schema("grams", "counts"))
     parts = _counted(docs, segments, True).union(rare).groupBy("segment").applyInArrow(fill, "segment long, bits binary")
     start, size = np.zeros(segments, np.int64), np.zeros(segments, np.int64)
+    words_file = worker_files.publish(docs.sparkSession, [frequent.tobytes()])
+    if segments > MAPPED_SEGMENTS:
+        return Model(found, total, distinct, words_file, "", start, size, tables.stored(parts, "level-filter"))
 
     def filled() -> Iterator[bytes]:
         end = 0
@@ -218,7 +227,65 @@ def learn(docs: DataFrame) -> Model:
             yield r.bits
 
     bits = worker_files.publish(docs.sparkSession, filled())
-    return Model(found, total, distinct, worker_files.publish(docs.sparkSession, [frequent.tobytes()]), bits, start, size)
+    return Model(found, total, distinct, words_file, bits, start, size)
+
+
+def _looked_up(docs: DataFrame, model: Model) -> tuple[DataFrame, DataFrame]:
+    """The texts by chunk, and the levels of all rare words and pairs of each chunk, from a filter in a table."""
+    name, segments = model.frequent, len(model.start)
+
+    @frees_memory
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A chunk has fewer texts than bytes, counting one more for each text.
+        at = TaskContext.get().partitionId() << 44
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            begin = at + np.cumsum(sizes) - sizes
+            at += int(sizes.sum())
+            yield pa.RecordBatch.from_arrays([pa.array(begin >> CHUNK_BITS), *batch.columns], ["chunk", "doc_id", "text"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", "text").mapInArrow(number, f"chunk long, doc_id {kind}, text string")
+    texts = tables.stored(texts, "texts-by-chunk")
+
+    @frees_memory
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = worker_files.mapped(name, FREQUENT)["word"].copy()
+
+        def asked(chunk: int, found: list[np.ndarray]) -> pa.RecordBatch:
+            grams = np.unique(np.concatenate(found))
+            rows = pack(segment_of(grams, segments), grams=grams)
+            return rows.append_column("chunk", pa.array(np.full(rows.num_rows, chunk)))
+
+        chunk, found = -1, []
+        for batch in batches:
+            chunks = batch.column("chunk").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(chunks)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if a == b:
+                    continue
+                if chunks[a] != chunk and found:
+                    yield asked(chunk, found)
+                    found = []
+                chunk = int(chunks[a])
+                for _, data, offsets in text_blocks(batch.slice(a, b - a)):
+                    token, first = tokens(data, offsets)
+                    word = np.unique(token)
+                    found += [mix(word[~np.isin(word, frequent)] ^ RARE), np.unique(pairs(token, first)[1])]
+        if found:
+            yield asked(chunk, found)
+
+    def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+        bits = np.frombuffer(b"".join(part.column("bits").to_pylist()), np.uint64)
+        grams = asked.column("grams").to_pylist()
+        level = LevelFilter(bits, np.zeros(1, np.int64), np.array([len(bits)])).level(np.frombuffer(b"".join(grams), np.uint64))
+        ends = np.cumsum([len(g) // 8 for g in grams])
+        levels = [x.tobytes() for x in np.split(level.astype(np.uint8), ends)[: len(grams)]]
+        return pa.table({"chunk": asked.column("chunk"), "grams": asked.column("grams"), "levels": pa.array(levels, pa.binary())})
+
+    asked = texts.select("chunk", "text").mapInArrow(ask, schema("grams") + ", chunk long")
+    answers = asked.groupBy("segment").cogroup(model.table.groupBy("segment")).applyInArrow(answer, "chunk long, grams binary, levels binary")
+    return texts, answers
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -232,12 +299,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """
     names, start, size, total, distinct = (model.frequent, model.bits), model.start, model.size, model.total, model.distinct
 
-    @frees_memory
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judged(batches: Iterator[pa.RecordBatch], row: int, level_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
         known = worker_files.mapped(names[0], FREQUENT)
         frequent, counts = known["word"].copy(), known["n"].copy()
-        levels = LevelFilter(worker_files.mapped(names[1], np.uint64), start, size)
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
                 token, first = tokens(data, offsets)
@@ -246,7 +310,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 often = frequent[at] == word if len(frequent) else np.zeros(len(word), bool)
                 count = np.zeros(len(word), np.int64)
                 count[often] = counts[at[often]]
-                level = levels.level(mix(word[~often] ^ RARE))
+                level = level_of(mix(word[~often] ^ RARE))
                 count[~often] = np.append(0, LEVELS)[level]
                 own = log_frequency(count, total, distinct)
                 # As a context, a rare word may have been seen as often as its level allows.
@@ -256,7 +320,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 before, pair = pairs(token, first)
                 pair, one, alike = np.unique(pair, return_index=True, return_inverse=True)
                 context = seen[np.searchsorted(word, before[one])]
-                both = np.minimum(np.append(0, LEVELS)[levels.level(pair)], context)
+                both = np.minimum(np.append(0, LEVELS)[level_of(pair)], context)
                 weight = np.where(context > 0, PAIR_WEIGHT, 0)
                 log = np.log10(weight * both / np.maximum(context, 1) + (1 - weight) * 10 ** own[like[one]])
 
@@ -276,10 +340,25 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 )
                 row += len(begin)
 
+    @frees_memory
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = LevelFilter(worker_files.mapped(names[1], np.uint64), start, size)
+        yield from judged(batches, TaskContext.get().partitionId() << 40, levels.level)
+
+    def judge_chunk(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, levels = unpack(answers, grams=np.uint64, levels=np.uint8)
+        order = np.argsort(grams)
+        grams, levels = grams[order], levels[order].astype(np.int64)
+        row = texts.column("chunk")[0].as_py() << CHUNK_BITS
+        return pa.Table.from_batches(judged(texts.combine_chunks().to_batches(), row, lambda x: levels[np.searchsorted(grams, x)]))
+
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(
-        judge, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    )
+    columns = f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    if model.table is None:
+        scored = docs.select("doc_id", "text").mapInArrow(judge, columns)
+    else:
+        texts, answers = _looked_up(docs, model)
+        scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(judge_chunk, columns)
     scored = tables.stored(scored, "scored-texts")
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
