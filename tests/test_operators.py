@@ -149,6 +149,19 @@ def test_insertion_cases(spark):
     assert (got["nul"].STATIONS_ALL, got["nul"].DATES_TIME_START_ALL, got["nul"].DATES_TIME_END_ALL) == ("1|-7|2", "7", "5|6|7")
 
 
+def test_insertion_counts_known_stations(spark):
+    stations, times = [None, 4, None, 5, 6], [10, 20, 30, 40, None]
+    rows = [(f"{i}", stations, times, times, True, i) for i in range(4)] + [("none", [None], [1], [1], True, 0)]
+    got = {r.traj_key: [tuple(x) for x in r.stops] for r in noise.insert_fake_station(packed(spark, rows)).collect()}
+    plain = list(zip(stations, times, times))
+    assert got["0"] == got["3"] == plain  # not before the first known station, and there is no fourth
+    assert got["1"] == [*plain[:3], (-7, 35, 35), *plain[3:]]
+    assert got["2"] == [*plain[:4], (-7, None, None), *plain[4:]]
+    assert got["none"] == [(None, 1, 1)]
+    drawn = noise.draw_insertion(packed(spark, [(f"{i}", stations, times, times) for i in range(200)]))
+    assert {r.idx for r in drawn.collect()} == {0, 1, 2}
+
+
 def test_length_filter(spark):
     rows = [(str(n), list(range(n)), list(range(n)), list(range(n))) for n in (3, 4, 8, 9)]
     kept = [r.traj_key for r in pack.length_between(packed(spark, rows), 4, 8).collect()]

@@ -48,12 +48,19 @@ def test_od_positions_are_in_range(spark, sf01):
     assert bad.count() == 0
 
 
-def test_noise_gate_law(spark, sf01):
-    g = single.noise_gate(spark, sf01)
+def test_noise_gate_law(spark, sf01, odd):
+    g = single.noise_gate(spark, sf01).withColumn("n", F.when(F.col("STATIONS_ALL") == "", 0).otherwise(F.size(F.split("STATIONS_ALL", r"\|"))))
     r = g.agg(F.count("*").alias("n"), F.avg(F.col("NOISE").cast("double")).alias("p")).collect()[0]
     assert r.n >= 10000 and abs(r.p - 0.5) <= 0.01
-    n_stops = F.greatest(*[F.size(F.split(c, r"\|")) for c in ("STATIONS_ALL", "DATES_TIME_START_ALL", "DATES_TIME_END_ALL")])
-    assert g.filter((F.col("idx") < 0) | (F.col("idx") >= n_stops)).count() == 0
+    shares = [(r.n, r.idx, r["count"]) for r in g.groupBy("n", "idx").count().collect()]
+    for n in {n for n, *_ in shares}:
+        drawn = {i: c for m, i, c in shares if m == n}
+        assert set(drawn) <= set(range(max(n, 1)))
+        if sum(drawn.values()) >= 2000:
+            assert all(abs(drawn.get(i, 0) / sum(drawn.values()) - 1 / n) <= 0.02 for i in range(n))
+    # Many stations are unknown there; idx only counts the known ones.
+    for r in single.noise_gate(spark, odd).select("STATIONS_ALL", "idx").collect():
+        assert 0 <= r.idx < max(1, len([s for s in r.STATIONS_ALL.split("|") if s]))
 
 
 def test_removal_law(spark, sf01):

@@ -45,6 +45,13 @@ def test_outputs_follow_the_input_and_the_run_date(spark, sf001, odd, monkeypatc
     assert run(odd) == other
 
 
+def test_outputs_made_alone_follow_their_own_input(spark, sf001, odd):
+    out = f"{session.work_root(spark)}/run-{uuid.uuid4().hex}"
+    run_all.generate_all_outputs(spark, sf001, output_dir=out, only=["clean_timetable"])
+    made = rows(run_all.generate_all_outputs(spark, odd, output_dir=out, only=["ground_truth"]))
+    assert made["ground_truth"] == single.ground_truth_plan(spark, odd).count()
+
+
 def test_calls_do_not_share_work_tables(spark, sf001):
     one, two = single.matcher_recall(spark, sf001), single.matcher_recall(spark, sf001)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
