@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["stations", "timetable_stops", "trip_stops", "journey_stops", "matched_users"]
+TABLES = ["stations", "timetable_stops", "trip_stops", "journey_stops", "matched_users", "observed_stops"]
 
 
 def data_root() -> str:

@@ -5,11 +5,11 @@ from collections import Counter
 
 import pytest
 
-from tests.conftest import duck
+from tests.conftest import duck, norm
 from tests.test_operators import timetable
 from tracksynth import session
-from tracksynth.operators import clean, reach, sampling, station_names, usage
-from tracksynth.plans import end_to_end, network, single
+from tracksynth.operators import clean, missed, privacy, reach, resemblance, sampling, station_names, usage
+from tracksynth.plans import end_to_end, network, release, single
 from tracksynth.sources import CSV_OPTIONS
 
 TRIP_ROW = (
@@ -24,12 +24,15 @@ TRIP_ROW = (
         (network.train_load, usage.TRAIN_LOAD_SQL),
         (network.check_trips_against_timetable, usage.CHECK_TRIPS_SQL),
         (network.earliest_arrivals, reach.earliest_arrivals_sql(network.START_STATION, network.START_TIME)),
+        (network.missed_connections, missed.MISSED_CONNECTIONS_SQL),
+        (release.compare_simulated_with_observed, resemblance.COMPARE_SQL),
+        (release.singled_out_trajectories, privacy.SINGLED_OUT_SQL),
     ],
 )
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     df, want = job(spark, odd), duck(odd).sql(sql)
     assert df.columns == want.columns
-    assert Counter(map(tuple, df.collect())) == Counter(want.fetchall())
+    assert Counter(map(norm, df.collect())) == Counter(map(norm, want.fetchall()))
 
 
 def test_station_ids_are_found_by_name(spark):
@@ -127,3 +130,55 @@ def test_whole_runs_give_the_same_from_text_and_tables(spark, sf001):
         trips = {noise: {r[2:7] for r in rows if r[0] == noise} for noise in ("none", "temporal", "removal", "insertion", "combined")}
         assert trips["none"] and trips["none"] == trips["removal"]
         assert trips["temporal"] <= trips["none"]
+
+
+JOURNEY_ROW = (
+    "id bigint, stop_order int, change_train boolean, station_id int, change_station int, destination int, "
+    "arrivo_teorico bigint, partenza_teorica bigint, delay double"
+)
+
+
+def test_missed_connections_get_the_next_direct_train(spark):
+    def journey(i, late, later=0.0, to=3):
+        return [(i, 1, False, 1, 2, to, 500, 510, late), (i, 2, False, 2, 2, to, 1000, 1300, late), (i, 3, True, 5, 2, to, 1400, 1410, later)]
+
+    rows = journey(1, 5.9) + journey(2, 6.0) + journey(3, 6.0, 1.0) + journey(4, 30.0) + journey(5, 59.0) + journey(6, 6.0, to=9)
+    rows += [(7, 1, False, 2, 2, 3, 1000, 1300, 60.0)]  # never boards a second train
+    rows += rows[:6]
+    stops = timetable(spark, [
+        ("B", 2, 1300, 1360, 1), ("B", 3, 1900, 1900, 2),  # leaves in the second in which passenger 2 arrives
+        ("A", 2, 1400, 1500, 1), ("A", 3, 1900, 0, 2),  # arrives with B and has the smaller code
+        ("C", 3, 2000, 2000, 1), ("C", 2, 2900, 2900, 2),  # the other way
+        ("D", 2, 3000, 3100, 1), ("D", 3, 3500, 3500, 2), ("E", 2, 0, 4600, 1), ("E", 3, 0, 0, 2),
+    ])
+    broken = missed.broken_connections(spark.createDataFrame(rows, JOURNEY_ROW))
+    got = {r.id: (r.arrived, r.departed, r.next_train, r.next_arrival) for r in missed.next_trains(broken, stops).collect()}
+    assert got == {2: (1360, 1300, "A", 1900), 4: (2800, 1300, "D", 3500), 5: (4540, 1300, None, None), 6: (1360, 1300, None, None)}
+
+
+def test_distance_of_distributions(spark):
+    def points(*trajectories):
+        rows = [(i, s, t) for i, stops in enumerate(trajectories) for s, t in stops]
+        return resemblance.points(spark.createDataFrame(rows + rows, "id int, station_id int, t bigint"), ["id"], "t")
+
+    observed = points([(1, 100), (2, 160)], [(1, 86500), (2, 86560), (3, 86600)], [(-7, 5), (None, 6), (1, 0)])
+    simulated = points([(1, 100), (2, 160), (3, 200)], [(1, 100), (2, 160), (3, 200)])
+    got = {r.measure: (r.simulated, r.observed, r.distance) for r in resemblance.compare({"own": simulated}, observed).collect()}
+    assert got == {"stops": (2, 2, 0.5), "duration": (2, 2, 0.5), "start": (2, 2, 0.0), "gap": (4, 3, pytest.approx(1 / 6))}
+    none = {r.measure: (r.simulated, r.observed, r.distance) for r in resemblance.compare({"own": simulated.limit(0)}, observed).collect()}
+    assert none == {"stops": (0, 2, None), "duration": (0, 2, None), "start": (0, 2, None), "gap": (0, 3, None)}
+
+
+def test_points_that_single_a_person_out(spark):
+    people = {1: "pq", 2: "pr", 3: "qr", 4: "xyz", 5: "xyw", 6: "xzw", 7: "yzw", 8: "ab", 9: "ab", 10: "abu", 11: "a"}
+    rows = [(i, ord(p), 7200 + n) for i, points in people.items() for p in points for n in (0, 9)] + [(12, -7, 1), (13, None, 1)]
+    points = privacy.station_hours(spark.createDataFrame(rows, "trajectory_id bigint, station_id int, arrival bigint"))
+    work = session.work_folder(spark, "privacy-test")
+
+    def keep(df, name):
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    got = {r.trajectory_id: (r.points, r.needed) for r in privacy.singled_out(points, keep).collect()}
+    needed = {1: 2, 2: 2, 3: 2, 4: 3, 5: 3, 6: 3, 7: 3, 8: None, 9: None, 10: 1, 11: None}
+    assert got == {i: (len(people[i]), n) for i, n in needed.items()}
