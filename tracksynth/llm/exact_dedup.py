@@ -13,6 +13,7 @@ import hashlib
 import string
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,18 @@ class DigestIndex:
         """Opens the index stored at ``path``, or makes an empty one there.
 
         ``buckets`` (the session's shuffle partitions if not given) is fixed
-        when the index is made and must be the same when it is opened again.
+        when the index is made. It is kept beside the digests, and what is given
+        when the index is opened again doesn't matter.
         """
         table = f"text_digests_{hashlib.md5(path.encode()).hexdigest()}"
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        layout = f"{path}/_layout"
+        try:
+            buckets = spark.read.schema("buckets int").parquet(layout).first().buckets
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(layout)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} (text_sha256 STRING, keep_id BIGINT) USING parquet "
             f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS LOCATION '{path}'"
