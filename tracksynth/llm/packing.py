@@ -12,6 +12,8 @@ is shuffled, and memory doesn't depend on the size of the corpus.
 
 from __future__ import annotations
 
+import itertools
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,6 +41,27 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+@lru_cache(maxsize=1)
+def _keeps_words_apart(path: str) -> bool:
+    """Whether the tokenizer lowers A-Z and marks word ends, as :class:`WordTokens` needs."""
+    kind = json.loads(_tokenizer(path).to_str())
+    return bool(kind["model"].get("end_of_word_suffix")) and '"Lowercase"' in json.dumps(kind["normalizer"])
+
+
+class TextTokens:
+    """Token ids of whole texts, for any tokenizer."""
+
+    def __init__(self, path: str):
+        self.tokenizer = _tokenizer(path)
+
+    def encode(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids end to end, each text closed by the end id, and the offsets of the texts."""
+        whole = raw.tobytes()
+        texts = [whole[a:b].decode("utf-8", "replace") for a, b in itertools.pairwise(offsets.tolist())]
+        ids = [np.array([*x.ids, END_OF_DOCUMENT], np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
+
+
 class WordTokens:
     """Token ids of words, kept from block to block within a task.
 
@@ -149,7 +172,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
 
     @frees_memory
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer)
+        tokens = (WordTokens if _keeps_words_apart(tokenizer) else TextTokens)(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         doc_ids, ids, sizes, held = [], [], [], 0
         for batch in batches:
