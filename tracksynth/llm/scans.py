@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracksynth.llm import tables
 
-_STRETCH = "stretch int, line long, opening boolean"
+_STRETCH = [
+    T.StructField("place", T.LongType()), T.StructField("stretch", T.IntegerType()), T.StructField("line", T.LongType()), T.StructField("opening", T.BooleanType()),
+]
 
 
 def _put(batch: pa.RecordBatch, columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
@@ -65,9 +68,10 @@ def running(rows: DataFrame, key: str | None, order: Sequence[str], adds: Sequen
             yield _put(batch, made | {"stretch": np.full(n, part, np.int32), "line": np.arange(line, line + n), "opening": keys == first})
             line += n
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "place")
-    rows = rows.drop("place").repartitionByRange(*lead, *order).sortWithinPartitions(*lead, *order)
-    local = tables.stored(rows.mapInArrow(stretch, f"{kinds}, place long, {_STRETCH}"), "stretches")
+    rows = rows.drop("place")
+    kinds = T.StructType([*rows.schema, *_STRETCH])
+    rows = rows.repartitionByRange(*lead, *order).sortWithinPartitions(*lead, *order)
+    local = tables.stored(rows.mapInArrow(stretch, kinds), "stretches")
 
     end = F.max_by(F.struct(*totals), "line").alias("end")
     keys = (F.min(key), F.max(key)) if key else (F.lit(0), F.lit(0))
@@ -91,7 +95,7 @@ def running(rows: DataFrame, key: str | None, order: Sequence[str], adds: Sequen
                         made[c][rows] = total(made[c][rows], more)
             yield _put(batch, made).select([f for f in batch.schema.names if f not in ("stretch", "line", "opening")])
 
-    return local.mapInArrow(put_on_top, f"{kinds}, place long")
+    return local.mapInArrow(put_on_top, T.StructType([*rows.schema, _STRETCH[0]]))
 
 
 def positions(links: DataFrame, most: int = 1 << 17) -> DataFrame:

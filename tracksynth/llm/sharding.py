@@ -1,10 +1,10 @@
 """Shards of near-equal size, by ranges of a key between sampled splitters.
 
 A sample of keys, drawn in proportion to the records' sizes, gives boundaries
-that cut the key's order into many ranges of about the same size. The ranges
-are measured; one that a frequent key has overfilled is subdivided. The ranges
-are then dealt to the shards, largest first. Records with equal keys stay in
-one shard unless their range had to be subdivided.
+that cut the key's order into many ranges of about the same size. A key that is
+frequent enough to become a boundary has a range of its own. The ranges are measured
+and dealt to the shards, largest first. Records with equal keys stay in one shard,
+unless they alone take more than a shard's share: then their range is subdivided.
 """
 
 from __future__ import annotations
@@ -15,21 +15,21 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tracksynth.llm import tables
+from tracksynth.llm import scans, tables
 
 RANGES_PER_SHARD = 128
 DRAWS_PER_RANGE = 16
-#: A range is at most about this large, so that ranges get more, not larger, as the data grows.
-RANGE_BYTES = 1 << 28
+#: Into how many parts a shard's share of an overfull key is cut.
+PARTS_PER_SHARE = 8
 
 
-def _splitters(records: DataFrame, ranges: int) -> np.ndarray:
-    """Quantiles of the keys by size, from a weighted sample without replacement."""
-    uniform = (F.pmod(F.xxhash64("key", "id"), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
-    drawn = records.select("key", (-F.log(uniform) / F.greatest("size", F.lit(1))).alias("turn"))
-    keys = np.sort(drawn.orderBy("turn").limit(ranges * DRAWS_PER_RANGE).toPandas()["key"].to_numpy(np.int64))
+def _splitters(records: DataFrame, ranges: int, total: int) -> np.ndarray:
+    """Quantiles of the keys by size. A record is drawn with a chance in proportion to its size,
+    so the sample has about the same number of keys however many records there are."""
+    chance = F.col("size") * (ranges * DRAWS_PER_RANGE / max(1, total))
+    uniform = F.pmod(F.xxhash64("key", "id", "size"), F.lit(1 << 52)) / float(1 << 52)
+    keys = np.sort(records.where(uniform < chance).select("key").toPandas()["key"].to_numpy(np.int64))
     if not len(keys):
         return keys
     return np.unique(keys[np.linspace(0, len(keys) - 1, ranges + 1).astype(int)[1:-1]])
@@ -42,7 +42,7 @@ def shard(records: DataFrame, key: str, size: str, row_id: str, shards: int = 8)
     counts as 0), ``size`` the bytes of a record (null counts as 0) and
     ``row_id`` tells records with equal keys apart. Repeated rows each get a
     slot of their own. Columns of the records that are named ``shard`` or
-    ``slot`` are replaced. The driver holds one line per range.
+    ``slot`` are replaced. The driver holds a few hundred numbers for each shard.
     """
     spark = records.sparkSession
     named = records.select(
@@ -52,38 +52,32 @@ def shard(records: DataFrame, key: str, size: str, row_id: str, shards: int = 8)
         F.col(row_id).alias("id"),
     )
     total = named.agg(F.sum("size")).first()[0] or 0
-    ranges = max(shards * RANGES_PER_SHARD, total // RANGE_BYTES)
-    splitters = _splitters(named.drop("record"), ranges)
+    splitters = _splitters(named.drop("record"), shards * RANGES_PER_SHARD, total)
 
     @F.pandas_udf("long")
     def range_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(splitters, keys.to_numpy(), "left"))
+        """Odd numbers are single keys, even ones what lies between two of them."""
+        keys = keys.to_numpy()
+        return pd.Series(np.searchsorted(splitters, keys, "left") + np.searchsorted(splitters, keys, "right"))
 
     ranged = named.withColumn("range", range_of("key"))
-    fair = max(1.0, total / ranges)
-    weights = ranged.groupBy("range").agg(F.sum("size").alias("size")).where(F.col("size") > 2 * fair).collect()
-    parts = {r.range: int(-(-r["size"] // fair)) for r in weights}
-    if parts:
-        split = spark.createDataFrame(list(parts.items()), "range long, parts long")
-        ranged = ranged.join(F.broadcast(split), "range", "left")
-    else:
-        ranged = ranged.withColumn("parts", F.lit(None).cast("long"))
+    sizes = ranged.groupBy("range").agg(F.sum("size").alias("size")).where(F.col("size") > total / shards).collect()
+    parts = [(r.range, int(-(-r["size"] * shards * PARTS_PER_SHARE // total))) for r in sizes if r.range % 2]
+    split = spark.createDataFrame(parts, "range long, parts long")
+    ranged = ranged.join(F.broadcast(split), "range", "left")
     ranged = ranged.withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(0))).drop("parts")
 
-    measured = ranged.groupBy("range", "part").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-    filled, rows, plan = [(0, s) for s in range(shards)], [0] * shards, []
+    measured = ranged.groupBy("range", "part").agg(F.sum("size").alias("size")).collect()
+    filled, plan = [(0, s) for s in range(shards)], []
     for r in sorted(measured, key=lambda r: (-r["size"], r.range, r.part)):
         used, to = heapq.heappop(filled)
         heapq.heappush(filled, (used + r["size"], to))
-        plan.append((r.range, r.part, to, rows[to]))
-        rows[to] += r.n
-    dealt = spark.createDataFrame(plan, "range long, part long, shard int, first long")
-    place = F.row_number().over(Window.partitionBy("range", "part").orderBy("key", "id"))
+        plan.append((r.range, r.part, to))
+    dealt = spark.createDataFrame(plan, "range long, part long, shard long")
+    placed = tables.stored(ranged.join(F.broadcast(dealt), ["range", "part"]).select("record", "shard", "key", "id"), "dealt-records")
     kept = [F.col("record")[c].alias(c) for c in records.columns if c not in ("shard", "slot")]
-    return (
-        ranged.withColumn("place", place)
-        .join(F.broadcast(dealt), ["range", "part"])
-        .select(*kept, "shard", (F.col("first") + F.col("place") - 1).alias("slot"))
+    return scans.running(placed, "shard", ["key", "id"]).select(
+        *kept, F.col("shard").cast("int").alias("shard"), (F.col("place") - 1).alias("slot")
     )
 
 
