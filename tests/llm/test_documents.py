@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import uuid
 import zlib
 
@@ -51,6 +52,16 @@ def test_later_loads_are_compared_with_the_index(spark, make_docs):
     assert index.rows().count() == 3
 
 
+def test_an_index_is_reopened_under_other_settings(spark, make_docs):
+    path, texts = tables.fresh_path(spark, "index"), [f"text {i}" for i in range(200)]
+    first = exact_dedup.DigestIndex.open(spark, path, buckets=4)
+    exact_dedup.add(make_docs(texts), first)
+    spark.sql(f"DROP TABLE {first.table}")  # as in a new session; the digests stay
+    again = exact_dedup.DigestIndex.open(spark, path, buckets=8)
+    assert exact_dedup.survivors(make_docs([*texts, "new"], first_id=1000), again).collect()[0].text == "new"
+    assert again.rows().count() == 201
+
+
 def test_missing_and_repeated_ids_cost_no_text(spark):
     rows = [(None, "alone"), (None, "two"), (None, "TWO"), (None, "with an id"), (3, "with an id"),
             (5, "copy"), (6, "copy"), (5, "own text"), (5, "more"), (5, "more"), (None, None)]
@@ -100,7 +111,7 @@ def test_shards_are_even_gapless_and_keep_equal_keys_together(spark):
     assert max(bytes_in.values()) - min(bytes_in.values()) < 0.02 * min(bytes_in.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert len(homes.pop(77)) == 5  # a third of all bytes fits no single shard
-    assert sum(len(h) == 1 for h in homes.values()) >= 0.97 * len(homes)
+    assert all(len(h) == 1 for h in homes.values())
 
 
 # URL lists
@@ -149,17 +160,40 @@ def test_licenses_by_dice_of_word_pairs(spark, make_docs):
     assert low.license == "mit" and low.score == pytest.approx(2 * 3 / (4 + 5))
 
 
+def test_licenses_within_other_words(spark, make_docs):
+    rng, templates = random.Random(8), license_scan.TEMPLATES
+    texts = ["Copyright 2020 Acme Inc. All rights reserved.", prose(rng, 50) + " " + templates["gpl-3.0-header"].replace("free", "good") + " " + prose(rng, 50),
+             "Released under the MIT License.\nand once more, released under the MIT license, as I said. All rights reserved by nobody"]
+    texts += [" ".join([prose(rng, 60), *templates[a].split()[cut:], templates[b], prose(rng, 60)]).replace("\n", " ") for a in templates for b, cut in (("mit", 0), ("gpl-2.0", 2))]
+    got = license_scan.scan(make_docs(texts)).orderBy("doc_id").collect()
+    assert [[m.license for m in r.licenses] for r in got[:3]] == [["all-rights-reserved"], ["gpl-3.0-header"], ["mit", "all-rights-reserved"]]
+
+    # Every window of every text, with no pair needed beforehand. The texts are too long to match as lines.
+    for text, r in zip(texts[3:], got[3:]):
+        found, alike = re.findall(r"[^\W_]+", text.lower()), []
+        for turn, name in enumerate(sorted(templates)):
+            own, size = license_scan.word_pairs(templates[name]), len(re.findall(r"[^\W_]+", templates[name]))
+            windows = [license_scan.word_pairs(" ".join(found[i : i + size])) for i in range(len(found) - size + 1)]
+            alike += [max(((2 * len({*w} & {*own}) / (len(w) + len(own)), -turn, -i, name, i + size) for i, w in enumerate(windows)), default=(0,))]
+        alike = [m for m in alike if m[0] >= 0.8]
+        alone = [m for m in alike if not any(o > m and -o[2] < m[4] and -m[2] < o[4] for o in alike)]
+        assert [(m.license, m.score) for m in r.licenses] == [(m[3], pytest.approx(m[0])) for m in sorted(alone, key=lambda m: -m[2])]
+
+
 # Packing
 
 
-def test_packing_returns_every_id_once(spark, make_docs):
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_packing_returns_every_id_once(spark, make_docs, file):
     from tokenizers import Tokenizer
 
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+
     rng = random.Random(5)
     texts = [*ODD_TEXTS, "it's O'Neil's, he'll. 'S x.. y., z.,", "İi I\u0307 K Å", *(prose(rng, rng.choice([3, 40, 400, 2500])) for _ in range(60))]
-    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    tokenizer = Tokenizer.from_file(path)
     want = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
-    rows = packing.pack(make_docs(texts).coalesce(1), packing.default_tokenizer(), capacity=512).collect()
+    rows = packing.pack(make_docs(texts).coalesce(1), path, capacity=512).collect()
     got, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         assert r.start == len(got[r.doc_id]) and r.doc_tokens == len(want[r.doc_id])

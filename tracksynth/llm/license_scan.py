@@ -3,11 +3,15 @@
 Every line and every paragraph of a text is normalised to its words. The Dice
 coefficient of its set of word pairs and a template's tells how alike they
 are; a template whose size alone rules out the wanted likeness is not compared.
+What is left of the text is searched for notices with other words around them, in
+windows as long as the template, where the text has one of the words that no
+likeness can do without.
 All of it is Spark's own functions within one row: nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,12 +65,58 @@ def _pairs(found: Column) -> Column:
     return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _needed(pairs: list[str], least: float) -> set[str]:
+    """Words of which a window of a template's length has one, or it isn't alike enough.
+
+    It can lack only so many of the template's pairs. Of one more than that, the longest
+    as they are the rarest, one has to be there, and with it the longer word of the pair."""
+    enough = len(pairs) - math.ceil(least * len(pairs) / (2 - least)) + 1
+    return {max(p.split(), key=len) for p in sorted(pairs, key=lambda p: (-len(p), p))[:enough]}
+
+
+def _has_one(found: str, words: set[str]) -> Column:
+    return F.arrays_overlap(found, F.array(*map(F.lit, sorted(words))))
+
+
+def _within(found: str, templates: dict[str, str], sets: dict[str, list[str]], least: float) -> Column:
+    """The likest window of the words ``found`` for each template that has one alike enough."""
+    best, needed = [], {name: _needed(own, least) for name, own in sets.items()}
+    for turn, name in enumerate(sorted(sets)):
+        length, own = len(re.findall(r"[^\W_]+", templates[name])), F.array(*map(F.lit, sets[name]))
+
+        def window(i: Column) -> Column:
+            part = F.slice(F.col(found), i, length)
+            pairs = _pairs(part)
+            score = 2.0 * F.size(F.array_intersect(pairs, own)) / (F.size(pairs) + len(sets[name]))
+            return F.struct(
+                score.alias("score"), F.lit(-turn).alias("turn"), (-i).alias("place"), F.lit(name).alias("license"),
+                F.array_join(part, " ").alias("words"), (i + length).alias("end"),
+            )
+
+        last = F.size(found) - length + 1
+        windows = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), window)
+        best.append(F.when((last > 0) & _has_one(found, needed[name]), F.array_max(windows)))
+    alike = F.filter(F.array(*best), lambda m: m["score"] >= least)
+    return F.when(_has_one(found, set().union(*needed.values())), alike)
+
+
+def _apart(alike: str) -> Column:
+    """Those windows that overlap no likelier one, in the order of the text."""
+
+    def alone(m: Column) -> Column:
+        return ~F.exists(alike, lambda o: (o > m) & (-o["place"] < m["end"]) & (-m["place"] < o["end"]))
+
+    placed = F.transform(F.filter(alike, alone), lambda m: F.struct((-m["place"]).alias("place"), m["license"].alias("license"), m["score"].alias("score"), m["words"].alias("words")))
+    return F.transform(F.array_sort(placed), lambda m: F.struct(m["license"].alias("license"), m["score"].alias("score"), m["words"].alias("words")))
+
+
 def scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
-    """Adds ``licenses``: each notice found, as (license, score, words), in the order of the text.
+    """Adds ``licenses``: each notice found, as (license, score, words).
 
     A line or paragraph matches the template with the highest Dice coefficient,
     if that is ``least`` or more; among equals the first name by alphabet. A
-    notice that stands alone in its paragraph is told once. Null and empty
+    notice that stands alone in its paragraph is told once. After these, in the
+    order of the text, come notices within other words, each licence once. Null and empty
     texts have no notices. Templates need two words at least. A column of the
     same name is replaced; other columns and repeated rows are left alone.
     """
@@ -103,6 +153,12 @@ def scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float =
         .withColumn(units, F.filter(units, lambda w: F.size(w) > low))
         .withColumn(units, F.filter(paired, lambda u: F.size(u["pairs"]).between(low, high)))
         .withColumn("licenses", F.filter(F.transform(units, best), lambda m: m["score"] >= least))
+        # The text's words, with a bar in place of what has been found.
+        .withColumn(units, F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), BETWEEN_WORDS, " ")), F.lit(" ")))
+        .withColumn(units, F.aggregate("licenses", F.col(units), lambda rest, m: F.replace(rest, F.concat(F.lit(" "), m["words"], F.lit(" ")), F.lit(" | "))))
+        .withColumn(units, F.split(F.trim(units), " "))
+        .withColumn(units, _within(units, templates, sets, least))
+        .withColumn("licenses", F.when(F.col(units).isNull(), F.col("licenses")).otherwise(F.concat("licenses", _apart(units))))
         .drop(units)
     )
 
