@@ -87,3 +87,15 @@ def test_components_of_chains_and_stars(spark):
 @pytest.mark.parametrize("text", ["one", "two words", "now three words", "these are four words"])
 def test_a_short_text_alone_in_its_partition(spark, make_docs, text):
     assert [r.text for r in similar_texts.one_of_each(make_docs([text]).coalesce(1)).collect()] == [text]
+
+
+def test_missing_and_repeated_ids_cost_no_text(spark):
+    rng = random.Random(4)
+    one, two, three = (prose(rng, 60) for _ in range(3))
+    near = one.replace(one.split()[30], "other", 1)
+    rows = [(None, one), (None, two), (5, three), (5, near), (5, None), (7, three + " end"), (None, None)]
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, row string")
+    left = similar_texts.one_of_each(docs)
+    assert left.columns == docs.columns
+    got = sorted((r.doc_id or 0, r.text or "") for r in left.collect())
+    assert got == sorted([(0, one), (0, two), (5, three), (5, ""), (0, "")])

@@ -160,9 +160,12 @@ def _without(docs: DataFrame, block: Items) -> DataFrame:
 
 
 def without_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` whose text has no test item in it, with all their columns."""
-    for block in _blocks(items, percent):
-        docs = _without(docs, block)
+    """The rows of ``docs`` whose text has no test item in it, with all their columns.
+
+    What a block of items leaves is written before the next one, so that a task holds one block at a time.
+    """
+    for n, block in enumerate(_blocks(items, percent)):
+        docs = _without(tables.stored(docs, "without-items") if n else docs, block)
     return docs
 
 

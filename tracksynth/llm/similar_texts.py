@@ -265,10 +265,16 @@ def group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without those whose group has a smaller ``doc_id``, with all their columns.
 
-    Rows without a ``doc_id`` can't be told apart and stay.
+    Rows are told apart by ``doc_id`` and text together, so neither a missing nor a
+    repeated ``doc_id`` costs a text. Rows that repeat both stay or go together.
     """
-    copies = group(docs, n, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(tables.stored(copies, "copies"), "doc_id", "left_anti")
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    told = docs.withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    grouped = group(told.select(F.col(row).alias("doc_id"), "text"), n, percent)
+    copies = tables.stored(grouped.where("doc_id != component_id").select(F.col("doc_id").alias(row)), "copies")
+    return told.join(copies, row, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def alike_documents(spark: SparkSession, base_dir: str) -> DataFrame:
