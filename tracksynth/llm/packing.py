@@ -41,10 +41,10 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-@lru_cache(maxsize=1)
 def _keeps_words_apart(path: str) -> bool:
     """Whether the tokenizer lowers A-Z and marks word ends, as :class:`WordTokens` needs."""
-    kind = json.loads(_tokenizer(path).to_str())
+    with open(path, encoding="utf-8") as file:
+        kind = json.load(file)
     return bool(kind["model"].get("end_of_word_suffix")) and '"Lowercase"' in json.dumps(kind["normalizer"])
 
 
@@ -167,12 +167,13 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     within its sequence) and ``ids`` (little-endian 32-bit). A document is its
     text's ids and a closing id; a null or empty text has the closing id alone.
     Repeated rows are packed each. ``tokenizer`` is the path of a tokenizer
-    file that all workers can read. Only ``doc_id`` and ``text`` are read.
+    file that the driver and all workers can read. Only ``doc_id`` and ``text`` are read.
     """
+    encoder = WordTokens if _keeps_words_apart(tokenizer) else TextTokens  # told here, since the file is large for every worker
 
     @frees_memory
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = (WordTokens if _keeps_words_apart(tokenizer) else TextTokens)(tokenizer)
+        tokens = encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         doc_ids, ids, sizes, held = [], [], [], 0
         for batch in batches:
