@@ -70,6 +70,17 @@ def test_ground_truth_of_a_journey(stops, pairs):
     assert rows(thinned, "stop_order", "stop_order_unified", "rank") == [(1, 1, 1), (2, 3, 2), (3, 4, 1), (4, 5, 2)]
 
 
+def test_context_by_the_trains_own_numbers(stops, pairs):
+    stitched = journeys.stitch(journeys.journey_legs(pairs, stops, truncate_first_leg=True))
+    near = journeys.change_context(stitched, k=1, by_train_order=True)
+    # A1, A2, B2, A3 (the change), B3: both trains' second and third stops lie side by side.
+    assert rows(near, "position", "codice_treno", "stop_order") == [(3, "B", 2), (4, "A", 3), (5, "B", 3)]
+    assert rows(journeys.change_context(stitched, k=1), "codice_treno", "stop_order") == [("A", 2), ("A", 3), ("B", 2)]
+    # The row after the change goes; no row lies four places before it but one that k = 1 has left out.
+    thinned = journeys.thin_context(near, p=1.0)
+    assert rows(thinned, "codice_treno", "stop_order") == [("A", 3), ("B", 2)] and thinned.columns == journeys.CONTEXT_COLUMNS
+
+
 def trip_rows(spark, stops, *draws):
     drawn = spark.createDataFrame(draws, "imsi bigint, codice_treno string, origin_idx int, destination_idx int, delay double")
     return trips.trip_endpoints(trips.slice_trips(drawn, stops))

@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import duck, norm
 from tests.test_operators import timetable
 from tracksynth import session
-from tracksynth.operators import clean, missed, privacy, reach, resemblance, sampling, station_names, usage
+from tracksynth.operators import clean, missed, privacy, profiles, reach, resemblance, sampling, station_names, usage
 from tracksynth.plans import end_to_end, network, release, single
 from tracksynth.sources import CSV_OPTIONS
 
@@ -24,6 +24,7 @@ TRIP_ROW = (
         (network.train_load, usage.TRAIN_LOAD_SQL),
         (network.check_trips_against_timetable, usage.CHECK_TRIPS_SQL),
         (network.earliest_arrivals, reach.earliest_arrivals_sql(network.START_STATION, network.START_TIME)),
+        (network.best_journeys, profiles.best_journeys_sql(network.START_STATION, network.START_TIME)),
         (network.missed_connections, missed.MISSED_CONNECTIONS_SQL),
         (release.compare_simulated_with_observed, resemblance.COMPARE_SQL),
         (release.singled_out_trajectories, privacy.SINGLED_OUT_SQL),
@@ -99,6 +100,34 @@ def test_a_later_arrival_opens_a_connection_that_the_first_misses(spark):
     assert {(r[0], (r[1] - base) // minute, r[2]) for r in got.collect()} == {(2, 20, 0), (5, 70, 0), (3, 110, 1)}
 
 
+def test_journeys_worth_taking(spark):
+    minute, base = 60, 1_000_000
+    rows = [
+        ("A", 1, 0, 10, 1), ("A", 2, 30, 31, 2), ("A", 3, 90, 91, 3),  # slow, but without a change
+        ("B", 1, 0, 20, 1), ("B", 2, 40, 41, 2),  # leaves later and still meets C
+        ("C", 2, 0, 45, 1), ("C", 3, 60, 61, 2),
+        ("D", 1, 0, 15, 1), ("D", 3, 95, 96, 2),  # slower than B and C, but without a change and later than A
+        ("E", 1, 0, 5, 1), ("E", 3, 92, 93, 2),  # A leaves later and arrives earlier
+        ("F", 3, 0, 122, 1), ("F", 4, 130, 131, 2),  # too long after C, in time for A and D
+        ("G", 2, 0, 44, 1), ("G", 4, 50, 51, 2),  # four minutes after B, in time for A
+    ]
+    stops = timetable(spark, [(t, s, a and base + a * minute, d and base + d * minute, o) for t, s, a, d, o in rows + rows[:3]])
+    interchanges = spark.createDataFrame([(2,), (3,)], "station_id int")
+    work = session.work_folder(spark, "profile-test")
+
+    def keep(df, name):
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    def told(df):
+        return {(r.station_id, (r.leaves - base) // minute, (r.arrives - base) // minute, r.changes) for r in df.collect()}
+
+    assert told(profiles.best_journeys(stops, interchanges, 1, base, keep)) == {
+        (2, 10, 30, 0), (2, 20, 40, 0), (3, 10, 90, 0), (3, 15, 95, 0), (3, 20, 60, 1), (4, 10, 50, 1), (4, 15, 130, 1)}
+    work += "-none"
+    assert told(profiles.best_journeys(stops, interchanges, 99, base, keep)) == set()
+
+
 def test_cleaning_again_changes_nothing(spark, odd):
     # Run 2 is run 1 with its first row repeated.
     twins = timetable(spark, [("1", 1, 5, 6, 1), ("1", 2, 7, 8, 2), ("2", 1, 5, 6, 1), ("2", 1, 5, 6, 1), ("2", 2, 7, 8, 2)])

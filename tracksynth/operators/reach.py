@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracksynth.operators.clean import cleaned_ctes
@@ -44,15 +44,30 @@ def boardable(arrivals: DataFrame, departures: DataFrame, interchanges: DataFram
     return d.join(a, near, "left_semi").drop("slot")
 
 
-def ridden(boarded: DataFrame, calls: DataFrame) -> DataFrame:
-    """Distinct arrivals behind a boarded departure of the same train."""
-    b, c = boarded.alias("b"), calls.alias("c")
-    behind = (
+def behind() -> Column:
+    """Whether a call ``c`` lies behind a boarded departure ``b`` of the same train."""
+    return (
         (F.col("b.codice_treno") == F.col("c.codice_treno"))
         & (F.col("b.stop_order") < F.col("c.stop_order"))
         & (F.col("b.departure") <= F.col("c.arrival"))
     )
-    return c.join(b, behind, "left_semi").select(*ARRIVAL).distinct()
+
+
+def ridden(boarded: DataFrame, calls: DataFrame) -> DataFrame:
+    """Distinct arrivals behind a boarded departure of the same train."""
+    return calls.alias("c").join(boarded.alias("b"), behind(), "left_semi").select(*ARRIVAL).distinct()
+
+
+def calls_of_a_day(cleaned: DataFrame, start_time: int, keep: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Arrivals and departures with a station and a time within a day of ``start_time``."""
+    end = start_time + DAY
+    stops = cleaned.filter(F.col("station_id").isNotNull()).select(
+        "codice_treno", "station_id", "stop_order",
+        F.col("arrivo_teorico").alias("arrival"), F.col("partenza_teorica").alias("departure"),
+    )
+    stops = keep(stops.filter(F.col("arrival").between(start_time, end) | F.col("departure").between(start_time, end)), "stops")
+    calls = stops.filter((F.col("arrival") != 0) & (F.col("arrival") <= end)).drop("departure")
+    return calls, stops.filter((F.col("departure") != 0) & F.col("departure").between(start_time, end)).drop("arrival")
 
 
 def earliest_arrivals(
@@ -65,15 +80,7 @@ def earliest_arrivals(
     ``keep(df, name)`` writes a table and returns it read back; each ride's new
     arrivals are kept so, which cuts the lineage. A journey takes five minutes at
     least for each change, so the search ends."""
-    end = start_time + DAY
-    stops = cleaned.filter(F.col("station_id").isNotNull()).select(
-        "codice_treno", "station_id", "stop_order",
-        F.col("arrivo_teorico").alias("arrival"), F.col("partenza_teorica").alias("departure"),
-    )
-    stops = keep(stops.filter(F.col("arrival").between(start_time, end) | F.col("departure").between(start_time, end)), "stops")
-    calls = stops.filter((F.col("arrival") != 0) & (F.col("arrival") <= end)).drop("departure")
-    departures = stops.filter((F.col("departure") != 0) & F.col("departure").between(start_time, end)).drop("arrival")
-
+    calls, departures = calls_of_a_day(cleaned, start_time, keep)
     boarded = departures.filter(F.col("station_id") == start)
     new = keep(ridden(boarded, calls).withColumn("changes", F.lit(0)), "rides-1")
     reached, changes = new, 0

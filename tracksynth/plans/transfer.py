@@ -122,6 +122,7 @@ def _transfer_ground_truth_job(name: str, truncate_first_leg: bool):
         output_dir: str | None = None,
         cleaned: DataFrame | None = None,
         stations: DataFrame | None = None,
+        by_train_order: bool = False,
     ) -> DataFrame:
         # The cleaned timetable feeds four joins and the connections two:
         # both are written once, which also cuts the lineage of the long
@@ -132,14 +133,15 @@ def _transfer_ground_truth_job(name: str, truncate_first_leg: bool):
             pairs = transfers.with_journey_id(_pairs(spark, base_dir, cleaned, stations=stations))
             pairs = sinks.write_table(pairs, f"{work}/pairs")
             legs = journeys.journey_legs(pairs, cleaned, truncate_first_leg)
-            thinned = journeys.thin_context(journeys.change_context(journeys.stitch(legs)))
+            thinned = journeys.thin_context(journeys.change_context(journeys.stitch(legs), by_train_order=by_train_order))
             return sinks.write_table(journeys.journey_ground_truth(thinned), session.output_path(spark, name, output_dir))
 
     job.__name__ = name
     job.__doc__ = (
         "Transfer ground truth job (first leg "
         + ("cut at the interchange" if truncate_first_leg else "uncut")
-        + f"); writes ``{name}``. ``cleaned`` may pass an already written cleaned timetable, ``stations`` the registry."
+        + f"); writes ``{name}``. ``cleaned`` may pass an already written cleaned timetable, ``stations`` the registry. "
+        "``by_train_order`` counts the stops around the change by their numbers on their own trains."
     )
     return job
 
