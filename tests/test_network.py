@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import duck, norm
 from tests.test_operators import timetable
 from tracksynth import session
-from tracksynth.operators import clean, missed, privacy, profiles, reach, resemblance, sampling, station_names, usage
+from tracksynth.operators import clean, flows, missed, privacy, profiles, reach, resemblance, sampling, station_names, usage
 from tracksynth.plans import end_to_end, network, release, single
 from tracksynth.sources import CSV_OPTIONS
 
@@ -18,6 +18,17 @@ TRIP_ROW = (
 )
 
 
+@pytest.fixture
+def keep(spark):
+    work = session.work_folder(spark, "network-test")
+
+    def written(df, name):
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    return written
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
@@ -100,7 +111,7 @@ def test_a_later_arrival_opens_a_connection_that_the_first_misses(spark):
     assert {(r[0], (r[1] - base) // minute, r[2]) for r in got.collect()} == {(2, 20, 0), (5, 70, 0), (3, 110, 1)}
 
 
-def test_journeys_worth_taking(spark):
+def test_journeys_worth_taking(spark, keep):
     minute, base = 60, 1_000_000
     rows = [
         ("A", 1, 0, 10, 1), ("A", 2, 30, 31, 2), ("A", 3, 90, 91, 3),  # slow, but without a change
@@ -113,19 +124,65 @@ def test_journeys_worth_taking(spark):
     ]
     stops = timetable(spark, [(t, s, a and base + a * minute, d and base + d * minute, o) for t, s, a, d, o in rows + rows[:3]])
     interchanges = spark.createDataFrame([(2,), (3,)], "station_id int")
-    work = session.work_folder(spark, "profile-test")
-
-    def keep(df, name):
-        df.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
 
     def told(df):
         return {(r.station_id, (r.leaves - base) // minute, (r.arrives - base) // minute, r.changes) for r in df.collect()}
 
     assert told(profiles.best_journeys(stops, interchanges, 1, base, keep)) == {
         (2, 10, 30, 0), (2, 20, 40, 0), (3, 10, 90, 0), (3, 15, 95, 0), (3, 20, 60, 1), (4, 10, 50, 1), (4, 15, 130, 1)}
-    work += "-none"
-    assert told(profiles.best_journeys(stops, interchanges, 99, base, keep)) == set()
+
+
+def test_no_journeys_from_an_unserved_station(spark, keep):
+    stops = timetable(spark, [("A", 1, 0, 10, 1), ("A", 2, 30, 31, 2)])
+    assert profiles.best_journeys(stops, spark.createDataFrame([(2,)], "station_id int"), 99, 0, keep).isEmpty()
+
+
+def people(spark, **counts):
+    return spark.createDataFrame([(int(k[1:]), n) for k, n in counts.items()], "station_id int, people bigint")
+
+
+def test_direct_trains_between_stations(spark):
+    # A calls twice at station 1, so it also leads from 2 to 1; B has no station at its second stop.
+    stops = timetable(spark, [("A", 1, 1, 1, 1), ("A", 2, 2, 2, 2), ("A", 1, 3, 3, 3), ("B", 1, 1, 1, 1), ("B", None, 2, 2, 2), ("B", 2, 3, 3, 3), ("B", 2, 3, 3, 3)])
+    assert sorted(map(tuple, flows.direct_trains(stops).collect())) == [(1, 2, 2), (2, 1, 1)]
+    trips = [(7, "A", 1, 2, 1, 2, 1, 2), (7, "A", 1, 2, 1, 2, 1, 2), (8, "A", 1, 2, 1, 2, 1, 2), (8, "A", 1, 3, 1, 3, 1, 1), (9, "A", 2, 3, 2, 3, 2, 1)]
+    kind = "imsi int, codice_treno string, origin_idx int, destination_idx int, od_date_time_start int, od_date_time_end int, origin int, destination int"
+    assert sorted(map(tuple, flows.trips_between(spark.createDataFrame(trips, kind)).collect())) == [(1, 2, 2), (2, 1, 1)]
+
+
+def test_passengers_between_stations_from_counts(spark, keep):
+    trains = {(1, 2): 5, (1, 3): 1, (2, 3): 2, (2, 1): 1, (3, 1): 4, (4, 1): 9}
+    entries, exits = {1: 60, 2: 30, 3: 10}, {1: 20, 2: 45, 3: 35}
+    want = {pair: float(n) if pair[0] in entries else 0.0 for pair, n in trains.items()}
+    for _ in range(500):
+        for side, counts in ((0, entries), (1, exits)):
+            sums = {k: sum(v for pair, v in want.items() if pair[side] == k) for k in counts}
+            want = {pair: v * counts.get(pair[side], 0) / sums.get(pair[side], 1) for pair, v in want.items()}
+    seeds = spark.createDataFrame([(*pair, n) for pair, n in trains.items()], "origin int, destination int, trains bigint")
+    counts = people(spark, _1=60, _2=30, _3=10, _4=0), people(spark, _1=20, _2=45, _3=35)
+    got = flows.estimate_flows(seeds, *counts, keep, tolerance=1e-6)
+    assert {(r.origin, r.destination): r.estimated for r in got.collect()} == pytest.approx(want, abs=0.001)
+
+
+def test_counts_that_no_trips_could_give(spark, keep):
+    seeds = spark.createDataFrame([(1, 2, 3), (3, 4, 1)], "origin int, destination int, trains bigint")
+    got = flows.estimate_flows(seeds, people(spark, _1=10, _3=5), people(spark, _2=5, _4=10), keep)
+    assert {(r.origin, r.destination): r.estimated for r in got.collect()} == pytest.approx({(1, 2): 5, (3, 4): 10})
+
+
+def test_no_counts_give_no_passengers(spark, keep):
+    seeds = spark.createDataFrame([(1, 2, 3)], "origin int, destination int, trains bigint")
+    nobody = people(spark, _1=1).limit(0)
+    assert [tuple(r) for r in flows.estimate_flows(seeds, nobody, nobody, keep).collect()] == [(1, 2, 3, 0.0)]
+
+
+def test_estimated_passengers_add_up_to_the_counts(spark, odd):
+    rows = network.passengers_between_stations(spark, odd).collect()
+    for side, allowed in (("origin", 0.001), ("destination", 1e-9)):
+        off = Counter()
+        for r in rows:
+            off[r[side]] += r.estimated - r.counted
+        assert sum(map(abs, off.values())) <= allowed * sum(r.counted for r in rows)
 
 
 def test_cleaning_again_changes_nothing(spark, odd):
