@@ -189,4 +189,4 @@ def test_matcher_recall_per_kind(spark, sf001):
 def test_journey_chain_shuffles_once_by_id(spark, sf001):
     plan = _plan(transfer.thin_context(spark, sf001))
     chain = plan.split("Exchange hashpartitioning(id")
-    assert len(chain) == 2, "stitching, context and thinning should share one exchange on the journey id"
+    assert len(chain) == 1, "stitching, context and thinning should need no exchange of the journeys' stops"
