@@ -5,7 +5,7 @@ from pyspark.sql import types as T
 
 from tracksynth import schemas
 from tracksynth.functions import draws
-from tracksynth.operators import clean, journeys, noise, pack, sampling, transfers
+from tracksynth.operators import clean, journeys, matching, noise, pack, sampling, transfers
 
 STOP_ELEM = "array<struct<station:int,t_start:bigint,t_end:bigint>>"
 
@@ -295,3 +295,21 @@ def test_merged_run_states_equal_the_state_of_all_rows(spark):
     assert got == want
     assert {r.codice_treno: r.second_value for r in got}["B"] == 210
     assert {r.codice_treno for r in got} == {"A", "B", "C", "D", "E", "F"}
+
+
+def test_calls_published_with_several_times(spark):
+    """Waits are distinct, though the calls meet in several time buckets."""
+    calls = timetable(spark, [("A", 1, 0, 0, 1), ("A", 9, 9000, 9000, 2), ("A", 9, 19000, 19000, 2), ("B", 9, 10000, 10000, 1), ("B", 9, 20000, 20000, 1), ("B", 9, 20060, 20060, 1)])
+    at = spark.createDataFrame([(9,)], "station_id int")
+    for strategy in ("plain", "bucketed"):
+        found = transfers.transfer_pairs(transfers.departing_legs(calls, at), transfers.arriving_legs(calls, at), strategy=strategy)
+        assert sorted(r.time_diff for r in found.collect()) == [1000 / 60, 1060 / 60], strategy
+
+
+def test_runs_are_scored_where_they_meet(spark):
+    calls = timetable(spark, [("A", 1, 100, 100, 1), ("A", 9, 5000, 5000, 2), ("A", 3, 9000, 9000, 3), ("B", 9, 5010, 5010, 1), ("C", 1, 90, 90, 1)])
+    seen = spark.createDataFrame([("t", 0, 1, 160), ("t", 1, 9, 5070), ("t", 2, 3, 9000)], "traj_key string, pos int, station_id int, t_obs bigint")
+    scored = matching.score_runs(seen, calls)
+    assert [tuple(r) for r in scored.select("codice_treno", "positions", "spread").collect()] == [("A", [0, 1, 2], 70)]
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(traj_key" in plan and ", codice_treno#" not in "".join(x.split(")")[0] for x in plan.split("hashpartitioning(")[1:])
