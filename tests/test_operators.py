@@ -313,3 +313,18 @@ def test_runs_are_scored_where_they_meet(spark):
     assert [tuple(r) for r in scored.select("codice_treno", "positions", "spread").collect()] == [("A", [0, 1, 2], 70)]
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(traj_key" in plan and ", codice_treno#" not in "".join(x.split(")")[0] for x in plan.split("hashpartitioning(")[1:])
+
+
+def test_sets_of_trajectories_share_the_trips_brought_together_once(spark, tmp_path):
+    columns = "id bigint, origin int, destination int, od_date_time_start bigint, od_date_time_end bigint, stop_order int, arrivo_teorico bigint, partenza_teorica bigint, station_id int, delay double, codice_treno string, stazione string"
+    trip = (7, 1, 2, 10, 90)
+    first, last = (1, 10, 20, 1, 2.9), (2, 80, 90, 2, None)
+    rows = [(*trip, *first, "A", None), (*trip, *first, "A", None), (*trip, *first, None, "A"), (*trip, *last, "A", "b")]
+    stops = spark.createDataFrame(rows, columns)
+    pack.by_trip(stops, pack.JOURNEY_KEY).write.parquet(f"{tmp_path}/trips")
+    trips = spark.read.parquet(f"{tmp_path}/trips")
+    for shift, expected in ((False, [(1, 10, 20), (1, 10, 20), (2, 80, 90)]), (True, [(1, 130, 140), (1, 130, 140), (2, None, None)])):
+        shared = pack.pack_journeys(trips, shift_times=shift)
+        assert "Exchange" not in shared._jdf.queryExecution().executedPlan().toString()
+        assert shared.collect() == pack.pack_journeys(stops, shift_times=shift).collect()
+        assert [tuple(s) for s in shared.first().stops] == expected
