@@ -145,6 +145,14 @@ def test_direct_trains_between_stations(spark):
     # A calls twice at station 1, so it also leads from 2 to 1; B has no station at its second stop.
     stops = timetable(spark, [("A", 1, 1, 1, 1), ("A", 2, 2, 2, 2), ("A", 1, 3, 3, 3), ("B", 1, 1, 1, 1), ("B", None, 2, 2, 2), ("B", 2, 3, 3, 3), ("B", 2, 3, 3, 3)])
     assert sorted(map(tuple, flows.direct_trains(stops).collect())) == [(1, 2, 2), (2, 1, 1)]
+
+
+def test_direct_trains_pair_the_stations_within_a_run(spark):
+    """Each run is brought together once; joining it with itself would sort and hold every call several times."""
+    rows = [("A", 1, 1), ("A", 2, 2), ("A", 1, 3), ("A", 3, 4), ("A", 4, None), (None, 1, 1), (None, 2, 2)]
+    pairs = flows.direct_trains(spark.createDataFrame(rows, "codice_treno string, station_id int, stop_order int"))
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2, 1), (1, 3, 1), (2, 1, 1), (2, 3, 1)]
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
     trips = [(7, "A", 1, 2, 1, 2, 1, 2), (7, "A", 1, 2, 1, 2, 1, 2), (8, "A", 1, 2, 1, 2, 1, 2), (8, "A", 1, 3, 1, 3, 1, 1), (9, "A", 2, 3, 2, 3, 2, 1)]
     kind = "imsi int, codice_treno string, origin_idx int, destination_idx int, od_date_time_start int, od_date_time_end int, origin int, destination int"
     assert sorted(map(tuple, flows.trips_between(spark.createDataFrame(trips, kind)).collect())) == [(1, 2, 2), (2, 1, 1)]

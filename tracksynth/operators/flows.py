@@ -21,10 +21,16 @@ PAIR = ["origin", "destination"]
 
 def direct_trains(cleaned: DataFrame) -> DataFrame:
     """How many trains call at ``origin`` and later at ``destination``: ``trains``."""
-    calls = cleaned.filter("station_id IS NOT NULL").select("codice_treno", "station_id", "stop_order")
-    first = calls.groupBy("codice_treno", F.col("station_id").alias("origin")).agg(F.min("stop_order").alias("boards"))
-    last = calls.groupBy("codice_treno", F.col("station_id").alias("destination")).agg(F.max("stop_order").alias("leaves"))
-    pairs = first.join(last, "codice_treno").filter("boards < leaves AND origin != destination")
+    calls = cleaned.filter("codice_treno IS NOT NULL AND station_id IS NOT NULL AND stop_order IS NOT NULL").select("codice_treno", "station_id", "stop_order")
+    # Beside each call, the stations that its train serves later on. Where it calls twice, the first call reaches them all.
+    runs = calls.groupBy("codice_treno").agg(F.collect_set(F.struct("stop_order", "station_id")).alias("run"))
+    first = F.filter("run", lambda x: ~F.exists("run", lambda y: (y["station_id"] == x["station_id"]) & (y["stop_order"] < x["stop_order"])))
+
+    def later(x):
+        ahead = F.filter("run", lambda y: (y["stop_order"] > x["stop_order"]) & (y["station_id"] != x["station_id"]))
+        return F.struct(x["station_id"].alias("origin"), F.array_distinct(F.transform(ahead, lambda y: y["station_id"])).alias("to"))
+
+    pairs = runs.select(F.inline(F.transform(first, later))).select("origin", F.explode("to").alias("destination"))
     return pairs.groupBy(*PAIR).agg(F.count("*").alias("trains"))
 
 
