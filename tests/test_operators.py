@@ -328,3 +328,11 @@ def test_sets_of_trajectories_share_the_trips_brought_together_once(spark, tmp_p
         assert "Exchange" not in shared._jdf.queryExecution().executedPlan().toString()
         assert shared.collect() == pack.pack_journeys(stops, shift_times=shift).collect()
         assert [tuple(s) for s in shared.first().stops] == expected
+
+
+def test_observed_stops_are_repeated_for_two_time_buckets_at_most(spark):
+    """An observed stop brings its whole trajectory along, once for each bucket that its delay can reach."""
+    assert matching.MATCH_BUCKET_SECONDS >= matching.MAX_DELAY_SECONDS
+    runs = timetable(spark, [("A", 1, 3599, 3600, 1), ("A", 2, 7199, 7200, 2), ("B", 1, 3598, 3600, 1), ("B", 2, 7199, 7200, 2)])
+    seen = spark.createDataFrame([("x", 0, 1, 7199), ("x", 1, 2, 10799)], "traj_key string, pos int, station_id int, t_obs bigint")
+    assert [(r.codice_treno, r.positions, r.spread) for r in matching.score_runs(seen, runs).collect()] == [("A", [0, 1], 0)]
