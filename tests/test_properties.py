@@ -144,6 +144,12 @@ def test_registry_is_broadcast_and_pairs_join_on_time_bucket(spark, sf001):
     assert keys and all(re.search(r"\[station_id#\d+, _b#\d+L?\], \[station_id#\d+, _b#\d+L?\]", line) for line in keys)
 
 
+def test_plain_connections_deal_a_station_into_shares(spark, sf001):
+    plan = _plan(transfer.transfer_pairs_plain(spark, sf001))
+    keys = [line for line in plan.split("\n") if "Join" in line and "departure_train_id" in line]
+    assert keys and all(re.search(r"\[station_id#\d+, _b#\d+\], \[station_id#\d+, _b#\d+\]", line) for line in keys)
+
+
 def test_scan_prunes_columns(spark, sf001):
     df = single.train_stop_counts(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
