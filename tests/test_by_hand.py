@@ -164,6 +164,7 @@ def test_written_tables(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     parts = [[r.n for r in spark.read.parquet(f).collect()] for f in sorted(glob.glob(f"{folder}/sorted/part-*"))]
     assert len(parts) > 1 and sum(parts, []) == list(range(1000))
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(f"{folder}/sorted").inputFiles())
     sinks.write_table(numbers, f"{folder}/single", single_file=True)
     assert len(glob.glob(f"{folder}/single/part-*")) == 1
 
